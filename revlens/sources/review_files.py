@@ -38,7 +38,7 @@ def _valid_int(field: Column) -> Column:
 
 def _valid_date(field: Column) -> Column:
     return field.isNull() | (
-        field.rlike(_DATE_PATTERN) & F.try_to_date(field, F.lit("yyyy-MM-dd")).isNotNull()
+        field.rlike(_DATE_PATTERN) & F.try_to_date(field, "yyyy-MM-dd").isNotNull()
     )
 
 
@@ -65,7 +65,7 @@ def typed_fields(fields: dict[str, Column]) -> list[Column]:
         if name in INT_COLUMNS:
             f = f.try_cast("int")
         elif name in DATE_COLUMNS:
-            f = F.try_to_date(f, F.lit("yyyy-MM-dd"))
+            f = F.try_to_date(f, "yyyy-MM-dd")
         out.append(f.alias(name))
     return out
 
