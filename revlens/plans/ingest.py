@@ -27,6 +27,11 @@ def ingest_reviews_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_files.parse_review_lines(read_table(spark, tables_dir, "review_lines"))
 
 
+def ingest_reviews_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reviews from raw lines read as quoted text: quoted fields may span lines."""
+    return review_files.parse_quoted_review_lines(read_table(spark, tables_dir, "review_lines"))
+
+
 def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the line ingest into a review table and a quarantine table; returns the quarantine."""
     out = job_dir(spark, tables_dir, "ingest")

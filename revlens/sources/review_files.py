@@ -4,7 +4,7 @@ Two dialects exist because review exports are dirty:
 
 * ``quoted`` honours double quotes: a field that starts with a quote runs to
   the next undoubled quote, may span lines, and ``""`` inside stands for one
-  quote. One unclosed quote swallows the rest of its file.
+  quote. A quote that never closes leaves the rest of its file unread.
 * ``raw`` treats every line as one record and quotes as ordinary text, so one
   bad line never affects another. Rejected lines are kept, with a reason, for
   a quarantine table.
@@ -19,13 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.schema import DATE_COLUMNS, INT_COLUMNS, REVIEW_COLUMNS, REVIEW_HEADER
 
 _INT_PATTERN = r"^-?[0-9]+$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_CORRUPT = "_corrupt_record"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_INTEGER = "bad_integer"
@@ -108,6 +106,8 @@ def rejected_review_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name"
 def read_review_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files as (file_name, line_no, line), line numbers 1-based per file.
 
+    ``file_name`` is the file's full path, which stays unique across folders.
+
     Files are read in parallel splits. Each split's lines get positions from
     the row id within its task; a split's offset is the line count of the
     earlier splits of its file, from a small per-split summary.
@@ -117,7 +117,7 @@ def read_review_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .text(paths)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )
@@ -134,33 +134,144 @@ def read_review_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# Quoted records over a line table.
+#
+# A field that starts with a double quote is quoted: it runs to the next quote
+# that is not doubled (tabs and line breaks inside are content) and "" inside
+# stands for one quote; text after the closing quote, up to the tab, is kept
+# literally. Whether a line ends inside a quoted field depends on whether it
+# starts inside one, so each line is summarised by its two exit states, and a
+# prefix scan over chunks of lines carries the state through each file. Lines
+# then group into records, and fields are split with an anchored pattern.
+
+_CHUNK_LINES = 1 << 16
+_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_CONTENT}"[^\t]*+|[^"\t][^\t]*+|)'
+_OPEN_TAIL = rf'"{_CONTENT}\z'
+# The line ends inside quotes when it starts outside them.
+_OPEN_FROM_OUT = rf'^(?:{_FIELD}\t)*+{_OPEN_TAIL}'
+# The line ends inside quotes when it starts inside them.
+_OPEN_FROM_IN = rf'^(?:{_CONTENT}\z|{_CONTENT}"[^\t]*+\t(?:{_FIELD}\t)*+{_OPEN_TAIL})'
+# One raw field, preceded by its tab (the record is given a leading tab).
+_RAW_FIELD = rf'\G\t("{_CONTENT}(?:"[^\t]*+)?|[^"\t][^\t]*+|)'
+_QUOTED_VALUE = rf'(?s)^"({_CONTENT})"?(.*)$'
+
+
+def _xor(a: Column, b: Column) -> Column:
+    return (a + b) % 2
+
+
+def _line_states(lines: DataFrame) -> DataFrame:
+    """Adds each line's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``."""
+    df = lines.select(
+        "file_name", "line_no", "text",
+        (F.col("line_no") / _CHUNK_LINES).cast("bigint").alias("chunk"),
+        F.col("text").rlike(_OPEN_FROM_OUT).cast("int").alias("e0"),
+        F.col("text").rlike(_OPEN_FROM_IN).cast("int").alias("e1"),
+    )
+    is_const = F.col("e0") == F.col("e1")
+    is_not = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("nots", F.sum(is_not).over(upto))
+    last_const = F.last(F.when(is_const, F.struct(F.col("e0").alias("v"), F.col("nots").alias("nots"))), True)
+    df = df.withColumn("lc", last_const.over(upto))
+    df = df.withColumn("lc_before", F.lag("lc").over(in_chunk)).withColumn("nots_before", F.col("nots") - is_not)
+
+    # Each chunk as a map of the state: (state after it when entered outside, inside).
+    ends = df.groupBy("file_name", "chunk").agg(F.max_by(F.struct("lc", "nots"), F.col("line_no")).alias("x"))
+    lc, nots = F.col("x.lc"), F.col("x.nots")
+    const_v = _xor(lc["v"], (nots - lc["nots"]) % 2)
+    flip = nots % 2
+    chunks = ends.select(
+        "file_name", "chunk",
+        F.struct(
+            F.when(lc.isNotNull(), const_v).otherwise(flip).cast("int").alias("c0"),
+            F.when(lc.isNotNull(), const_v).otherwise(1 - flip).cast("int").alias("c1"),
+        ).alias("t"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entering = F.aggregate(
+        F.collect_list("t").over(earlier), F.lit(0), lambda st, t: F.when(st == 0, t["c0"]).otherwise(t["c1"])
+    )
+    chunks = chunks.select("file_name", "chunk", entering.alias("chunk_s"))
+    df = df.join(chunks, ["file_name", "chunk"])
+    lcb = F.col("lc_before")
+    s = F.when(lcb.isNotNull(), _xor(lcb["v"], (F.col("nots_before") - lcb["nots"]) % 2)).otherwise(
+        _xor(F.col("chunk_s"), F.col("nots_before") % 2)
+    )
+    df = df.withColumn("s", s)
+    return df.withColumn("e", F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1")))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """(file_name, record_start, record): the text of each complete record, lines joined by newlines.
+
+    A record starts at a line entered outside quotes. A record still open at
+    the end of its file is never closed and is left out.
+    """
+    df = _line_states(lines)
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    df = df.withColumn("start_in_chunk", F.last(F.when(F.col("s") == 0, F.col("line_no")), True).over(in_chunk))
+    marks = df.groupBy("file_name", "chunk").agg(
+        F.max(F.when(F.col("s") == 0, F.col("line_no"))).alias("last_start"),
+        F.max(F.when(F.col("e") == 0, F.col("line_no"))).alias("last_closed"),
+    )
+    before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file_name")
+    marks = marks.select(
+        "file_name", "chunk",
+        F.max("last_start").over(before).alias("carried_start"),
+        F.max("last_closed").over(whole).alias("file_last_closed"),
+    )
+    df = df.join(marks, ["file_name", "chunk"])
+    df = df.withColumn("record_start", F.coalesce("start_in_chunk", "carried_start"))
+    df = df.where(F.col("line_no") <= F.col("file_last_closed"))
+    return df.groupBy("file_name", "record_start").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
+        ).alias("record"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+
+
+def _field_value(raw: Column) -> Column:
+    quoted = F.concat(
+        F.replace(F.regexp_extract(raw, _QUOTED_VALUE, 1), F.lit('""'), F.lit('"')),
+        F.regexp_extract(raw, _QUOTED_VALUE, 2),
+    )
+    value = F.when(raw.startswith('"'), quoted).otherwise(raw)
+    return _empty_to_null(value)
+
+
+def parse_quoted_review_lines(lines: DataFrame) -> DataFrame:
+    """Kept records of a line table read with quotes honoured, as the fifteen typed columns.
+
+    Each file's first line is its header and blank lines are skipped. A record
+    is kept when it has exactly fifteen fields with valid integers and date.
+    """
+    clean = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r$", "").alias("text"))
+    first = clean.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    recs = _records(clean).join(first, "file_name")
+    recs = recs.where((F.col("record_start") != F.col("first_line")) & (F.col("record") != F.lit("")))
+    raw = F.regexp_extract_all(F.concat(F.lit("\t"), F.col("record")), F.lit(_RAW_FIELD), 1)
+    recs = recs.select(F.transform(raw, _field_value).alias("_fields"))
+    fields = {name: F.get(F.col("_fields"), i) for i, name in enumerate(REVIEW_COLUMNS)}
+    valid = (F.size("_fields") == len(REVIEW_COLUMNS)) & fields_reason(fields).isNull()
+    return recs.where(valid).select(*typed_fields(fields))
+
+
 def read_reviews(spark: SparkSession, paths: str | list[str], dialect: str = "quoted") -> DataFrame:
     """Reviews from tab-separated files with a header line, as the fifteen typed columns.
 
-    ``quoted`` parses quotes (records may span lines; each file is one task),
-    ``raw`` reads one record per line and splits files across tasks.
+    ``quoted`` honours double quotes (records may span lines), ``raw`` reads
+    one record per line. Both split files across tasks.
     """
+    lines = read_review_lines(spark, paths)
     if dialect == "raw":
-        return parse_review_lines(read_review_lines(spark, paths)).drop("file_name", "line_no")
-    if dialect != "quoted":
-        raise ValueError(f"unknown dialect {dialect!r}: use 'quoted' or 'raw'")
-    schema = T.StructType(
-        [T.StructField(name, T.StringType(), True) for name in REVIEW_COLUMNS]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
-    df = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("header", True)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("recursiveFileLookup", True)
-        .csv(paths)
-    )
-    fields = {name: F.col(name) for name in REVIEW_COLUMNS}
-    # The check names every field, so column pruning cannot hide a bad record.
-    valid = F.col(_CORRUPT).isNull() & fields_reason(fields).isNull()
-    return df.where(valid).select(*typed_fields(fields))
+        return parse_review_lines(lines).drop("file_name", "line_no")
+    if dialect == "quoted":
+        return parse_quoted_review_lines(lines)
+    raise ValueError(f"unknown dialect {dialect!r}: use 'quoted' or 'raw'")
