@@ -84,13 +84,15 @@ def term_pipeline(text_col: str = "review_body", num_features: int = NUM_TEXT_FE
 
 
 def vector_entries(vector: str | Column) -> Column:
-    """Array of (slot, value) structs of an ML vector, sparse or dense."""
+    """Array of (slot, value) structs of an ML vector, sparse or dense, without expanding sparse ones."""
     v = F.col(vector) if isinstance(vector, str) else vector
     parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_JSON)["v"]
     values = parsed["values"]
-    sparse = F.transform(parsed["indices"], lambda i, k: F.struct(i.alias("slot"), F.get(values, k).alias("value")))
-    dense = F.transform(values, lambda x, k: F.struct(k.alias("slot"), x.alias("value")))
-    return F.when(parsed["type"] == 0, sparse).otherwise(dense)
+    dense_slots = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(
+        F.array().cast("array<int>")
+    )
+    slots = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(dense_slots)
+    return F.arrays_zip(slots.alias("slot"), values.alias("value"))
 
 
 def explode_vector(df: DataFrame, keys: list[str], vector: str) -> DataFrame:

@@ -17,6 +17,19 @@ from revlens.functions import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartitions an input with fewer partitions than the cluster has cores.
+
+    Tokenizing and model fits are CPU-heavy per row; a table stored in a few
+    large row groups would otherwise run them on a few cores. Inputs that
+    already have enough partitions are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def with_sentiment(reviews: DataFrame, out: str = "sentiment") -> DataFrame:
     return reviews.withColumn(out, sentiment("star_rating"))
 

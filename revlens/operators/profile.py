@@ -203,3 +203,37 @@ def duplicate_review_ids(reviews: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: rows, distinct products, mean rating, sentiment counts and verified share.
+
+    A few reviewers write very many reviews; the aggregates are algebraic
+    (distinct products excepted), so their rows are combined map-side.
+    """
+    s = sentiment("star_rating")
+    return reviews.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("product_id").alias("products"),
+        F.avg("star_rating").alias("mean_rating"),
+        F.count_if(s == F.lit("positive")).alias("positive"),
+        F.count_if(s == F.lit("neutral")).alias("neutral"),
+        F.count_if(s == F.lit("negative")).alias("negative"),
+        F.avg(F.col("verified_purchase").eqNullSafe(F.lit("Y")).cast("double")).alias("verified_share"),
+    )
+
+
+def monthly_sentiment_trend(reviews: DataFrame) -> DataFrame:
+    """Rows per review month and sentiment, with the sentiment's share of that month (3 decimals).
+
+    Rows count in the month of their review date however late they arrive;
+    a null date is a month of its own.
+    """
+    month = F.trunc("review_date", "month").alias("month")
+    counts = reviews.groupBy(month, sentiment("star_rating").alias("sentiment")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+    per_month = Window.partitionBy("month")
+    return counts.select(
+        "month", "sentiment", "reviews", F.round(F.col("reviews") / F.sum("reviews").over(per_month), 3).alias("share")
+    )

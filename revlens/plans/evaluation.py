@@ -127,12 +127,17 @@ def run_metrics_from_predictions(spark: SparkSession, tables_dir: str) -> DataFr
     """Every metric of every run and model in one query over one scan of the predictions.
 
     The predictions are first counted per (run, model, label, prediction,
-    score); AUC, class-weighted and regression metrics are all computed from
-    that one grouped table, whose shuffle Spark reuses across the branches.
+    score), and that grouped table is checkpointed to the shared folder; AUC,
+    class-weighted and regression metrics are all computed from it. Without
+    the checkpoint each branch's model filter would be pushed into its own
+    scan of the predictions.
     """
-    cells = _preds(spark, tables_dir).groupBy(
-        *KEYS, "label", "prediction", _score().alias("score")
-    ).agg(F.count(F.lit(1)).alias("w"))
+    cells = (
+        _preds(spark, tables_dir)
+        .groupBy(*KEYS, "label", "prediction", _score().alias("score"))
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint()
+    )
     base = cells.groupBy(*KEYS).agg(
         F.coalesce(
             F.sum(F.when(F.col("label").isNotNull() & F.col("prediction").isNotNull(), F.col("w"))), F.lit(0)
@@ -171,6 +176,25 @@ def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample
 
 
+def metric_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded test metrics of each run and model next to the same metrics recomputed from its logged rows.
+
+    Logged rows are a sample of each test set, so differences are expected to
+    be small, not zero; a large gap flags a run whose manifest and prediction
+    log disagree. One row per run, model and metric present in both.
+    """
+    recomputed = run_metrics_from_predictions(spark, tables_dir)
+    recorded = reports.run_models(read_table(spark, tables_dir, "training_runs"))
+    names = ["auc", "accuracy", "precision", "recall", "f1", "rmse", "mae", "r2"]
+
+    def long(df: DataFrame, value: str) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias(value)) for n in names])
+        return df.select(*KEYS, F.inline(entries)).where(F.col(value).isNotNull())
+
+    joined = long(recorded, "recorded").join(long(recomputed, "recomputed"), [*KEYS, "metric"])
+    return joined.withColumn("difference", F.col("recomputed") - F.col("recorded"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 _BIN = "('logistic_regression', 'random_forest')"
@@ -352,3 +376,17 @@ SELECT base.run_id, base.model, base.rows, auc.auc, cls.accuracy, cls.precision,
        reg.rmse, reg.mae, reg.r2
 FROM base LEFT JOIN auc USING (run_id, model) LEFT JOIN cls USING (run_id, model) LEFT JOIN reg USING (run_id, model)
 """
+
+_METRIC_NAMES = ["auc", "accuracy", "precision", "recall", "f1", "rmse", "mae", "r2"]
+
+METRIC_CONSISTENCY_SQL = (
+    f"WITH recomputed AS ({RUN_METRICS_FROM_PREDICTIONS_SQL}), "
+    "recorded AS (SELECT run_id, m.name AS model, m.* FROM (SELECT run_id, unnest(models) AS m FROM training_runs)), "
+    "a AS (" + " UNION ALL ".join(
+        f"SELECT run_id, model, '{n}' AS metric, {n} AS recorded FROM recorded WHERE {n} IS NOT NULL" for n in _METRIC_NAMES
+    ) + "), b AS (" + " UNION ALL ".join(
+        f"SELECT run_id, model, '{n}' AS metric, {n} AS recomputed FROM recomputed WHERE {n} IS NOT NULL"
+        for n in _METRIC_NAMES
+    ) + ") SELECT run_id, model, metric, recorded, recomputed, recomputed - recorded AS difference "
+    "FROM a JOIN b USING (run_id, model, metric)"
+)

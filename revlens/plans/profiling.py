@@ -166,6 +166,16 @@ def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duplicate_review_ids(_reviews(spark, tables_dir))
 
 
+def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: volume, products, mean rating, sentiment mix and verified share."""
+    return profile.reviewer_activity(_reviews(spark, tables_dir))
+
+
+def monthly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per month and sentiment with each sentiment's share of its month."""
+    return profile.monthly_sentiment_trend(_reviews(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
@@ -347,3 +357,22 @@ v AS (SELECT review_id, count(*) AS vote_versions
       FROM (SELECT DISTINCT review_id, helpful_votes, total_votes FROM reviews) GROUP BY 1)
 SELECT c.review_id, copies, distinct_rows, vote_versions FROM c JOIN d USING (review_id) JOIN v USING (review_id)
 """
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT customer_id, count(*) AS reviews, count(DISTINCT product_id) AS products, avg(star_rating) AS mean_rating,
+       count(*) FILTER (WHERE star_rating >= 4) AS positive,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'neutral') AS neutral,
+       count(*) FILTER (WHERE star_rating <= 2) AS negative,
+       avg(CASE WHEN verified_purchase = 'Y' THEN 1.0 ELSE 0.0 END) AS verified_share
+FROM reviews GROUP BY 1
+"""
+
+MONTHLY_SENTIMENT_TREND_SQL = f"""
+WITH c AS (
+  SELECT date_trunc('month', review_date)::DATE AS month, {_SENTIMENT} AS sentiment, count(*) AS reviews
+  FROM reviews GROUP BY 1, 2
+)
+SELECT month, sentiment, reviews,
+       round((reviews / sum(reviews) OVER (PARTITION BY month))::DECIMAL(38, 12), 3)::DOUBLE AS share
+FROM c
+"""

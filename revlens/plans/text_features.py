@@ -10,7 +10,7 @@ from revlens.sources.tables import read_table
 
 
 def _trainable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.trainable_rows(read_table(spark, tables_dir, "reviews"))
+    return prepare.spread(prepare.trainable_rows(read_table(spark, tables_dir, "reviews")))
 
 
 def _one_per_review(df: DataFrame) -> DataFrame:

@@ -65,17 +65,6 @@ MODEL_TYPES = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartitions a small input to the cluster's parallelism so an iterative fit uses every core.
-
-    Inputs that already have at least that many partitions are left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_meta(spark: SparkSession, path: str) -> dict | None:
     """The metadata written beside a saved model, or None when the model is absent or incomplete."""
     try:
@@ -100,12 +89,14 @@ def _timed_fit(fit, train: DataFrame):
 
 def binary_rows(reviews: DataFrame) -> DataFrame:
     """Non-neutral trainable rows with label and numeric features."""
-    return prepare.with_numeric_features(prepare.binary_targets(prepare.trainable_rows(reviews)))
+    rows = prepare.spread(prepare.trainable_rows(reviews))
+    return prepare.with_numeric_features(prepare.binary_targets(rows))
 
 
 def all_sentiment_rows(reviews: DataFrame) -> DataFrame:
     """Every trainable row with sentiment and numeric features."""
-    return prepare.with_numeric_features(prepare.with_sentiment(prepare.trainable_rows(reviews)))
+    rows = prepare.spread(prepare.trainable_rows(reviews))
+    return prepare.with_numeric_features(prepare.with_sentiment(rows))
 
 
 def class_label(names: list[str], col: str = "sentiment"):
@@ -121,7 +112,7 @@ def fit_binary(train: DataFrame, learner: str, balanced: bool = False, featurize
     if balanced:
         data = sampling.with_class_weights(data)
         cols.append("weight")
-    data = spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = prepare.spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(d: DataFrame):
         if learner == LOGISTIC:
@@ -207,7 +198,7 @@ def fit_multiclass(train: DataFrame, names: list[str], featurizer=None):
     """Naive Bayes over the stored class order; refuses a class with no training rows."""
     models.require_all_classes(train, names)
     featurizer = featurizer or features.fit_featurizer(train)
-    data = spread(featurizer.transform(train).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = prepare.spread(featurizer.transform(train).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted, secs = _timed_fit(models.fit_naive_bayes, data)
         rows = data.count()
@@ -219,7 +210,7 @@ def fit_multiclass(train: DataFrame, names: list[str], featurizer=None):
 def fit_regression(train: DataFrame, featurizer=None):
     featurizer = featurizer or features.fit_featurizer(train)
     data = featurizer.transform(train).select(F.col("star_rating").cast("double").alias("label"), "features")
-    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data = prepare.spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted, secs = _timed_fit(models.fit_rating, data)
         rows = data.count()

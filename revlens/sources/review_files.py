@@ -161,11 +161,11 @@ def _xor(a: Column, b: Column) -> Column:
     return (a + b) % 2
 
 
-def _line_states(lines: DataFrame) -> DataFrame:
+def _line_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Adds each line's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``."""
     df = lines.select(
         "file_name", "line_no", "text",
-        (F.col("line_no") / _CHUNK_LINES).cast("bigint").alias("chunk"),
+        F.floor(F.col("line_no") / chunk_lines).cast("bigint").alias("chunk"),
         F.col("text").rlike(_OPEN_FROM_OUT).cast("int").alias("e0"),
         F.col("text").rlike(_OPEN_FROM_IN).cast("int").alias("e1"),
     )
@@ -204,13 +204,13 @@ def _line_states(lines: DataFrame) -> DataFrame:
     return df.withColumn("e", F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1")))
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """(file_name, record_start, record): the text of each complete record, lines joined by newlines.
 
     A record starts at a line entered outside quotes. A record still open at
     the end of its file is never closed and is left out.
     """
-    df = _line_states(lines)
+    df = _line_states(lines, chunk_lines)
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -246,15 +246,17 @@ def _field_value(raw: Column) -> Column:
     return _empty_to_null(value)
 
 
-def parse_quoted_review_lines(lines: DataFrame) -> DataFrame:
+def parse_quoted_review_lines(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
     """Kept records of a line table read with quotes honoured, as the fifteen typed columns.
 
     Each file's first line is its header and blank lines are skipped. A record
     is kept when it has exactly fifteen fields with valid integers and date.
+    ``chunk_lines`` sets how many consecutive lines one step of the quote-state
+    scan covers.
     """
     clean = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r$", "").alias("text"))
     first = clean.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
-    recs = _records(clean).join(first, "file_name")
+    recs = _records(clean, chunk_lines).join(first, "file_name")
     recs = recs.where((F.col("record_start") != F.col("first_line")) & (F.col("record") != F.lit("")))
     raw = F.regexp_extract_all(F.concat(F.lit("\t"), F.col("record")), F.lit(_RAW_FIELD), 1)
     recs = recs.select(F.transform(raw, _field_value).alias("_fields"))

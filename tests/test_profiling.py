@@ -28,6 +28,8 @@ CASES = [
     (jobs.category_sentiment_profile, jobs.CATEGORY_SENTIMENT_PROFILE_SQL),
     (jobs.product_sentiment_summary, jobs.PRODUCT_SENTIMENT_SUMMARY_SQL),
     (jobs.duplicate_review_ids, jobs.DUPLICATE_REVIEW_IDS_SQL),
+    (jobs.reviewer_activity, jobs.REVIEWER_ACTIVITY_SQL),
+    (jobs.monthly_sentiment_trend, jobs.MONTHLY_SENTIMENT_TREND_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (evaluation.audit_accuracy, evaluation.AUDIT_ACCURACY_SQL),
     (evaluation.browse_wrong_predictions, evaluation.BROWSE_WRONG_PREDICTIONS_SQL),
     (evaluation.prediction_sample, evaluation.PREDICTION_SAMPLE_SQL),
+    (evaluation.metric_consistency, evaluation.METRIC_CONSISTENCY_SQL),
 ]
 
 
