@@ -161,46 +161,59 @@ def _xor(a: Column, b: Column) -> Column:
     return (a + b) % 2
 
 
+def _entering_states(df: DataFrame, part: list[str], order: str, start: Column) -> DataFrame:
+    """Adds ``s``, the quote state on entering each row, from the rows' exit maps ``e0`` and ``e1``.
+
+    A row maps the entering state to its exit state: ``e0`` when entered
+    outside quotes, ``e1`` when inside. The maps are identity, flip or a
+    constant, so the state entering a row is the last constant before it,
+    flipped once per flip since; with no constant, the partition's ``start``
+    state flipped once per flip. Two running windows compute it, linear in the
+    rows of each partition.
+    """
+    is_const = F.col("e0") == F.col("e1")
+    is_flip = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
+    ordered = Window.partitionBy(*part).orderBy(order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_flips", F.sum(is_flip).over(upto))
+    last_const = F.last(F.when(is_const, F.struct(F.col("e0").alias("v"), F.col("_flips").alias("flips"))), True)
+    df = df.withColumn("_const", last_const.over(upto))
+    df = df.withColumn("_const_before", F.lag("_const").over(ordered)).withColumn("_flips_before", F.col("_flips") - is_flip)
+    before = F.col("_const_before")
+    s = F.when(before.isNotNull(), _xor(before["v"], (F.col("_flips_before") - before["flips"]) % 2)).otherwise(
+        _xor(start, F.col("_flips_before") % 2)
+    )
+    return df.withColumn("s", s.cast("int")).drop("_flips", "_const", "_const_before", "_flips_before")
+
+
 def _line_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Adds each line's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``."""
+    """Adds each line's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``.
+
+    Lines are scanned in chunks of ``chunk_lines``: each chunk's own map of the
+    state comes from its last line's running values, the chunks of a file are
+    scanned the same way, and each chunk's entering state seeds its lines.
+    """
     df = lines.select(
         "file_name", "line_no", "text",
         F.floor(F.col("line_no") / chunk_lines).cast("bigint").alias("chunk"),
         F.col("text").rlike(_OPEN_FROM_OUT).cast("int").alias("e0"),
         F.col("text").rlike(_OPEN_FROM_IN).cast("int").alias("e1"),
     )
-    is_const = F.col("e0") == F.col("e1")
-    is_not = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("nots", F.sum(is_not).over(upto))
-    last_const = F.last(F.when(is_const, F.struct(F.col("e0").alias("v"), F.col("nots").alias("nots"))), True)
-    df = df.withColumn("lc", last_const.over(upto))
-    df = df.withColumn("lc_before", F.lag("lc").over(in_chunk)).withColumn("nots_before", F.col("nots") - is_not)
-
-    # Each chunk as a map of the state: (state after it when entered outside, inside).
-    ends = df.groupBy("file_name", "chunk").agg(F.max_by(F.struct("lc", "nots"), F.col("line_no")).alias("x"))
-    lc, nots = F.col("x.lc"), F.col("x.nots")
-    const_v = _xor(lc["v"], (nots - lc["nots"]) % 2)
-    flip = nots % 2
-    chunks = ends.select(
-        "file_name", "chunk",
-        F.struct(
-            F.when(lc.isNotNull(), const_v).otherwise(flip).cast("int").alias("c0"),
-            F.when(lc.isNotNull(), const_v).otherwise(1 - flip).cast("int").alias("c1"),
-        ).alias("t"),
-    )
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    entering = F.aggregate(
-        F.collect_list("t").over(earlier), F.lit(0), lambda st, t: F.when(st == 0, t["c0"]).otherwise(t["c1"])
+    # The state each line leaves when its chunk is entered outside quotes, and inside.
+    from_out = _entering_states(df, ["file_name", "chunk"], "line_no", F.lit(0))
+    exit_out = F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1"))
+    both = _entering_states(from_out.withColumn("s_out", F.col("s")).withColumn("x_out", exit_out).drop("s"),
+                            ["file_name", "chunk"], "line_no", F.lit(1))
+    both = both.withColumn("s_in", F.col("s")).withColumn("x_in", exit_out).drop("s")
+    ends = both.groupBy("file_name", "chunk").agg(
+        F.max_by(F.struct("x_out", "x_in"), F.col("line_no")).alias("x")
     )
-    chunks = chunks.select("file_name", "chunk", entering.alias("chunk_s"))
-    df = df.join(chunks, ["file_name", "chunk"])
-    lcb = F.col("lc_before")
-    s = F.when(lcb.isNotNull(), _xor(lcb["v"], (F.col("nots_before") - lcb["nots"]) % 2)).otherwise(
-        _xor(F.col("chunk_s"), F.col("nots_before") % 2)
+    chunks = ends.select("file_name", "chunk", F.col("x.x_out").alias("e0"), F.col("x.x_in").alias("e1"))
+    chunks = _entering_states(chunks, ["file_name"], "chunk", F.lit(0)).select(
+        "file_name", "chunk", F.col("s").alias("chunk_s")
     )
-    df = df.withColumn("s", s)
+    df = both.join(chunks, ["file_name", "chunk"])
+    df = df.withColumn("s", F.when(F.col("chunk_s") == 0, F.col("s_out")).otherwise(F.col("s_in")))
     return df.withColumn("e", F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1")))
 
 
