@@ -68,14 +68,25 @@ def typed_fields(fields: dict[str, Column]) -> list[Column]:
     return out
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns that are computed once per row, even when later filters use them many times.
+
+    The optimizer moves filters below projections and copies the projected
+    expressions into them; a one-row generator is a boundary it does not move
+    filters across, so a split line is split once, not once per check.
+    """
+    one = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    return df.select(*df.columns, one)
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``kind`` (header, blank, record or rejected), ``reason`` and the split fields.
 
     One trailing carriage return is removed first; the cleaned line is ``text``.
     """
     text = F.regexp_replace(F.col(line_col), r"\r$", "")
-    parts = F.split(F.col("text"), "\t", -1)
-    df = lines.withColumn("text", text).withColumn("_parts", parts)
+    df = evaluate_once(lines, text=text)
+    df = evaluate_once(df, _parts=F.split(F.col("text"), "\t", -1))
     fields = {name: _empty_to_null(F.get(F.col("_parts"), i)) for i, name in enumerate(REVIEW_COLUMNS)}
     reason = (
         F.when(F.size("_parts") != len(REVIEW_COLUMNS), F.lit(REASON_FIELD_COUNT))
@@ -186,68 +197,74 @@ def _entering_states(df: DataFrame, part: list[str], order: str, start: Column)
     return df.withColumn("s", s.cast("int")).drop("_flips", "_const", "_const_before", "_flips_before")
 
 
-def _line_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Adds each line's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``.
+def _line_states(q: DataFrame, chunk_lines: int) -> DataFrame:
+    """Adds each row's entering quote state ``s`` (0 outside, 1 inside) and exit state ``e``.
 
-    Lines are scanned in chunks of ``chunk_lines``: each chunk's own map of the
-    state comes from its last line's running values, the chunks of a file are
-    scanned the same way, and each chunk's entering state seeds its lines.
+    ``q`` holds (file_name, line_no, e0, e1). Rows are scanned in chunks of
+    ``chunk_lines`` line numbers: each chunk's own map of the state comes from
+    its last row when entered outside and inside quotes, the chunks of a file
+    are scanned the same way, and each chunk's entering state seeds its rows.
     """
-    df = lines.select(
-        "file_name", "line_no", "text",
-        F.floor(F.col("line_no") / chunk_lines).cast("bigint").alias("chunk"),
-        F.col("text").rlike(_OPEN_FROM_OUT).cast("int").alias("e0"),
-        F.col("text").rlike(_OPEN_FROM_IN).cast("int").alias("e1"),
-    )
-    # The state each line leaves when its chunk is entered outside quotes, and inside.
-    from_out = _entering_states(df, ["file_name", "chunk"], "line_no", F.lit(0))
-    exit_out = F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1"))
-    both = _entering_states(from_out.withColumn("s_out", F.col("s")).withColumn("x_out", exit_out).drop("s"),
-                            ["file_name", "chunk"], "line_no", F.lit(1))
-    both = both.withColumn("s_in", F.col("s")).withColumn("x_in", exit_out).drop("s")
-    ends = both.groupBy("file_name", "chunk").agg(
-        F.max_by(F.struct("x_out", "x_in"), F.col("line_no")).alias("x")
-    )
-    chunks = ends.select("file_name", "chunk", F.col("x.x_out").alias("e0"), F.col("x.x_in").alias("e1"))
-    chunks = _entering_states(chunks, ["file_name"], "chunk", F.lit(0)).select(
-        "file_name", "chunk", F.col("s").alias("chunk_s")
-    )
-    df = both.join(chunks, ["file_name", "chunk"])
+    df = q.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines).cast("bigint"))
+    exit_state = F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1"))
+    part = ["file_name", "chunk"]
+    df = _entering_states(df, part, "line_no", F.lit(0))
+    df = df.withColumn("s_out", F.col("s")).withColumn("x_out", exit_state).drop("s")
+    df = _entering_states(df, part, "line_no", F.lit(1))
+    df = df.withColumn("s_in", F.col("s")).withColumn("x_in", exit_state).drop("s")
+    ends = df.groupBy(*part).agg(F.max_by(F.struct("x_out", "x_in"), F.col("line_no")).alias("x"))
+    chunks = ends.select(*part, F.col("x.x_out").alias("e0"), F.col("x.x_in").alias("e1"))
+    chunks = _entering_states(chunks, ["file_name"], "chunk", F.lit(0)).select(*part, F.col("s").alias("chunk_s"))
+    df = df.join(chunks, part)
     df = df.withColumn("s", F.when(F.col("chunk_s") == 0, F.col("s_out")).otherwise(F.col("s_in")))
-    return df.withColumn("e", F.when(F.col("s") == 0, F.col("e0")).otherwise(F.col("e1")))
+    return df.withColumn("e", exit_state)
 
 
-def _records(lines: DataFrame, chunk_lines: int) -> DataFrame:
+def _records(clean: DataFrame, chunk_lines: int) -> DataFrame:
     """(file_name, record_start, record): the text of each complete record, lines joined by newlines.
 
-    A record starts at a line entered outside quotes. A record still open at
-    the end of its file is never closed and is left out.
+    A line without a quote leaves the quote state as it found it, so only
+    lines holding a quote are scanned. A record spanning lines starts at a
+    quoted line entered outside quotes and ends at the first later quoted line
+    that leaves them; its lines are listed from that range and joined back.
+    Every other line is a record by itself. A record still open at the end of
+    its file is never closed and is left out with the rest of that file.
     """
-    df = _line_states(lines, chunk_lines)
+    q = clean.where(F.instr("text", '"') > 0).select(
+        "file_name", "line_no",
+        F.col("text").rlike(_OPEN_FROM_OUT).cast("int").alias("e0"),
+        F.col("text").rlike(_OPEN_FROM_IN).cast("int").alias("e1"),
+    )
+    # Quoted lines are few; their states are checkpointed so that the steps
+    # below read them instead of recomputing the scan.
+    q = _line_states(q, chunk_lines).select("file_name", "line_no", "chunk", "s", "e").checkpoint()
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    df = df.withColumn("start_in_chunk", F.last(F.when(F.col("s") == 0, F.col("line_no")), True).over(in_chunk))
-    marks = df.groupBy("file_name", "chunk").agg(
-        F.max(F.when(F.col("s") == 0, F.col("line_no"))).alias("last_start"),
-        F.max(F.when(F.col("e") == 0, F.col("line_no"))).alias("last_closed"),
-    )
+    q = q.withColumn("start_in_chunk", F.last(F.when(F.col("s") == 0, F.col("line_no")), True).over(in_chunk))
+    marks = q.groupBy("file_name", "chunk").agg(F.max(F.when(F.col("s") == 0, F.col("line_no"))).alias("last_start"))
     before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("file_name")
-    marks = marks.select(
-        "file_name", "chunk",
-        F.max("last_start").over(before).alias("carried_start"),
-        F.max("last_closed").over(whole).alias("file_last_closed"),
+    marks = marks.select("file_name", "chunk", F.max("last_start").over(before).alias("carried_start"))
+    q = q.join(marks, ["file_name", "chunk"]).withColumn("record_start", F.coalesce("start_in_chunk", "carried_start"))
+    spans = q.groupBy("file_name", "record_start").agg(
+        F.max("line_no").alias("end"), F.max_by("e", F.col("line_no")).alias("end_exit")
+    ).checkpoint()
+    span_lines = spans.where((F.col("end_exit") == 0) & (F.col("end") > F.col("record_start"))).select(
+        "file_name", "record_start", F.explode(F.sequence("record_start", "end")).alias("line_no")
+    )
+    open_from = spans.where(F.col("end_exit") == 1).groupBy("file_name").agg(F.min("record_start").alias("open_from"))
+    lines = clean.join(open_from, "file_name", "left").where(
+        F.col("open_from").isNull() | (F.col("line_no") < F.col("open_from"))
+    )
+    single = lines.join(span_lines, ["file_name", "line_no"], "left_anti").select(
+        "file_name", F.col("line_no").alias("record_start"), F.col("text").alias("record")
     )
-    df = df.join(marks, ["file_name", "chunk"])
-    df = df.withColumn("record_start", F.coalesce("start_in_chunk", "carried_start"))
-    df = df.where(F.col("line_no") <= F.col("file_last_closed"))
-    return df.groupBy("file_name", "record_start").agg(
+    multi = clean.join(span_lines, ["file_name", "line_no"]).groupBy("file_name", "record_start").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
-        ).alias("record"),
-        F.count(F.lit(1)).alias("n_lines"),
+        ).alias("record")
     )
+    return single.unionByName(multi)
 
 
 def _field_value(raw: Column) -> Column:
@@ -272,7 +289,7 @@ def parse_quoted_review_lines(lines: DataFrame, chunk_lines: int = _CHUNK_LINES)
     recs = _records(clean, chunk_lines).join(first, "file_name")
     recs = recs.where((F.col("record_start") != F.col("first_line")) & (F.col("record") != F.lit("")))
     raw = F.regexp_extract_all(F.concat(F.lit("\t"), F.col("record")), F.lit(_RAW_FIELD), 1)
-    recs = recs.select(F.transform(raw, _field_value).alias("_fields"))
+    recs = evaluate_once(recs.select("record"), _fields=F.transform(raw, _field_value))
     fields = {name: F.get(F.col("_fields"), i) for i, name in enumerate(REVIEW_COLUMNS)}
     valid = (F.size("_fields") == len(REVIEW_COLUMNS)) & fields_reason(fields).isNull()
     return recs.where(valid).select(*typed_fields(fields))
