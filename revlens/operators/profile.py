@@ -237,3 +237,20 @@ def monthly_sentiment_trend(reviews: DataFrame) -> DataFrame:
     return counts.select(
         "month", "sentiment", "reviews", F.round(F.col("reviews") / F.sum("reviews").over(per_month), 3).alias("share")
     )
+
+
+def helpfulness_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating (null a group of its own): rows, rows with votes, mean helpfulness of voted rows.
+
+    Helpfulness is helpful_votes / total_votes over rows with total_votes above 0
+    and a non-null helpful_votes; mean votes skip nulls.
+    """
+    voted = (F.col("total_votes") > 0) & F.col("helpful_votes").isNotNull()
+    ratio = F.when(voted, F.col("helpful_votes").cast("double") / F.col("total_votes"))
+    return reviews.groupBy("star_rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(voted).alias("voted"),
+        F.avg(ratio).alias("mean_helpfulness"),
+        F.avg("helpful_votes").alias("mean_helpful_votes"),
+        F.avg("total_votes").alias("mean_total_votes"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.sources import review_files
 from revlens.sources.tables import read_table
@@ -39,6 +40,23 @@ def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw file: lines, kept records, headers, blank lines and rejected lines by reason."""
+    kinds = review_files.classify_lines(read_table(spark, tables_dir, "review_lines"))
+    reason = F.col("reason")
+    counts = kinds.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "record").alias("kept"),
+        F.count_if(F.col("kind") == "header").alias("headers"),
+        F.count_if(F.col("kind") == "blank").alias("blank"),
+        F.count_if(reason == review_files.REASON_FIELD_COUNT).alias("field_count"),
+        F.count_if(reason == review_files.REASON_BAD_INTEGER).alias("bad_integer"),
+        F.count_if(reason == review_files.REASON_BAD_DATE).alias("bad_date"),
+    )
+    rejected = F.col("field_count") + F.col("bad_integer") + F.col("bad_date")
+    return counts.withColumn("rejected_share", F.round(rejected / F.col("lines"), 4))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 _HEADER = "marketplace\tcustomer_id\treview_id\tproduct_id\tproduct_parent\tproduct_title\tproduct_category\t" \
@@ -79,3 +97,17 @@ WITH {_CLASSIFIED}
 SELECT file_name, line_no, text AS line, kind AS reason FROM v
 WHERE kind IN ('field_count', 'bad_integer', 'bad_date')
 """
+
+INGEST_FILE_SUMMARY_SQL = f"""
+WITH {_CLASSIFIED},
+per_file AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'record') AS kept,
+         count(*) FILTER (WHERE kind = 'header') AS headers, count(*) FILTER (WHERE kind = 'blank') AS blank,
+         count(*) FILTER (WHERE kind = 'field_count') AS field_count,
+         count(*) FILTER (WHERE kind = 'bad_integer') AS bad_integer,
+         count(*) FILTER (WHERE kind = 'bad_date') AS bad_date
+  FROM v GROUP BY 1
+)
+SELECT *, round(((field_count + bad_integer + bad_date) / lines)::DECIMAL(38, 12), 4)::DOUBLE AS rejected_share
+FROM per_file
+"""

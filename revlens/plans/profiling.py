@@ -176,6 +176,11 @@ def monthly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.monthly_sentiment_trend(_reviews(spark, tables_dir))
 
 
+def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how helpfully reviews of each star rating are voted on."""
+    return profile.helpfulness_by_rating(_reviews(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
@@ -376,3 +381,12 @@ SELECT month, sentiment, reviews,
        round((reviews / sum(reviews) OVER (PARTITION BY month))::DECIMAL(38, 12), 3)::DOUBLE AS share
 FROM c
 """
+
+HELPFULNESS_BY_RATING_SQL = """
+SELECT star_rating, count(*) AS reviews,
+       count(*) FILTER (WHERE total_votes > 0 AND helpful_votes IS NOT NULL) AS voted,
+       avg(CASE WHEN total_votes > 0 AND helpful_votes IS NOT NULL THEN helpful_votes::DOUBLE / total_votes END)
+         AS mean_helpfulness,
+       avg(helpful_votes) AS mean_helpful_votes, avg(total_votes) AS mean_total_votes
+FROM reviews GROUP BY 1
+"""

@@ -282,7 +282,8 @@ def parse_quoted_review_lines(lines: DataFrame, chunk_lines: int = _CHUNK_LINES)
     Each file's first line is its header and blank lines are skipped. A record
     is kept when it has exactly fifteen fields with valid integers and date.
     ``chunk_lines`` sets how many consecutive lines one step of the quote-state
-    scan covers.
+    scan covers. The small quote-state tables are checkpointed, so the session
+    needs a checkpoint folder.
     """
     clean = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r$", "").alias("text"))
     first = clean.groupBy("file_name").agg(F.min("line_no").alias("first_line"))

@@ -7,6 +7,7 @@ from .oracle import assert_matches
 CASES = [
     (ingest.ingest_reviews_raw, ingest.INGEST_REVIEWS_RAW_SQL),
     (ingest.ingest_rejected_lines, ingest.INGEST_REJECTED_LINES_SQL),
+    (ingest.ingest_file_summary, ingest.INGEST_FILE_SUMMARY_SQL),
 ]
 
 

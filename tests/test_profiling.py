@@ -30,6 +30,7 @@ CASES = [
     (jobs.duplicate_review_ids, jobs.DUPLICATE_REVIEW_IDS_SQL),
     (jobs.reviewer_activity, jobs.REVIEWER_ACTIVITY_SQL),
     (jobs.monthly_sentiment_trend, jobs.MONTHLY_SENTIMENT_TREND_SQL),
+    (jobs.helpfulness_by_rating, jobs.HELPFULNESS_BY_RATING_SQL),
 ]
 
 

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from revlens.plans import evaluation, ingest, streams
 
-from .oracle import assert_matches, duck
+from .oracle import assert_matches
 
 
 def _split_table(spark, src_dir, dst_dir, table, parts):
-    """Copies a table into ``parts`` files named <table>-<i>.parquet; returns their paths."""
-    df = spark.read.parquet(f"{src_dir}/{table}.parquet").withColumn("_part", F.abs(F.xxhash64(*[F.col(c) for c in spark.read.parquet(f"{src_dir}/{table}.parquet").columns])) % parts)
+    """Copies a table into ``parts`` staged single-file folders; returns their paths."""
+    df = spark.read.parquet(f"{src_dir}/{table}.parquet")
+    df = df.withColumn("_part", F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % parts)
     paths = []
     for i in range(parts):
-        tmp = f"{dst_dir}/_staging/{table}-{i}"
-        df.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(tmp)
-        paths.append(tmp)
+        staged = f"{dst_dir}/_staging/{table}-{i}"
+        df.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(staged)
+        paths.append(staged)
     return paths
 
 
 def _publish(dst_dir, table, staged):
+    """Makes one staged file visible to the stream as <table>-<i>.parquet."""
     part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
     os.link(os.path.join(staged, part), os.path.join(dst_dir, f"{table}-{os.path.basename(staged)}.parquet"))
 

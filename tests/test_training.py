@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import metrics, models, prepare, reports, sampling
 from revlens.plans import evaluation, profiling, streams, text_features, training
+from revlens.sources.runs import read_run
 from revlens.workspace import job_dir
 
 
@@ -115,15 +116,23 @@ def test_training_run_metrics_and_artifacts(spark, sf001, run_metrics):
     for name in ("logistic_regression", "random_forest", "naive_bayes"):
         assert abs(by_model[name].recall - by_model[name].accuracy) < 1e-12
     out = job_dir(spark, sf001, "run", "output")
-    manifest = training.read_manifest(spark, out)
+    run = read_run(spark, out)
+    assert set(run) == {"manifest", "model_comparison", "confusion_matrix", "confusion_matrix_rf",
+                        "confusion_matrix_nb", "rf_feature_importance", "lr_predictions_sample"}
+    manifest = run["manifest"]
     summary = reports.run_summary(manifest).collect()[0]
     assert summary.models_trained == 4 and summary.best_auc is not None
     assert summary.raw_samples == spark.read.parquet(f"{sf001}/reviews.parquet").count()
-    sample = spark.read.option("header", True).csv(f"{out}/lr_predictions_sample")
+    sample = run["lr_predictions_sample"]
     assert 0 < sample.count() <= 1000
-    assert sample.columns == ["review_body", "sentiment", "label", "prediction", "probability"]
-    for name in ("confusion_matrix", "confusion_matrix_rf", "confusion_matrix_nb", "model_comparison"):
-        assert spark.read.option("header", True).csv(f"{out}/{name}").count() > 0
+    assert sample.where("label is null or prediction is null or probability not like '[%]'").count() == 0
+    assert run["model_comparison"].count() == 4
+    for name in ("confusion_matrix", "confusion_matrix_rf", "confusion_matrix_nb"):
+        counts = run[name]
+        assert counts.where("count is null").count() == 0
+        assert counts.agg(F.sum("count")).first()[0] == by_model[
+            {"confusion_matrix": "logistic_regression", "confusion_matrix_rf": "random_forest",
+             "confusion_matrix_nb": "naive_bayes"}[name]].test_rows
     nb_entry = [m for m in manifest.first().models if m.name == "naive_bayes"][0]
     assert sorted(nb_entry.labels) == ["negative", "neutral", "positive"]
 
