@@ -104,23 +104,33 @@ def class_label(names: list[str], col: str = "sentiment"):
     return (F.array_position(F.array(*[F.lit(n) for n in names]), F.col(col)) - 1).cast("double")
 
 
-def fit_binary(train: DataFrame, learner: str, balanced: bool = False, featurizer=None):
-    """Fits (or reuses) the featurizer and one binary learner; returns (model, seconds, rows)."""
-    featurizer = featurizer or features.fit_featurizer(train)
+def featurize_binary(train: DataFrame, featurizer, balanced: bool = False) -> DataFrame:
+    """Training rows as (label, features[, weight]), spread over the cores and kept for the fits."""
     cols = ["label", "features"]
     data = featurizer.transform(train)
     if balanced:
         data = sampling.with_class_weights(data)
         cols.append("weight")
-    data = prepare.spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    return prepare.spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_learner(data: DataFrame, learner: str, balanced: bool = False):
+    """One binary learner on featurized rows; returns (fitted stage, seconds)."""
 
     def fit(d: DataFrame):
         if learner == LOGISTIC:
             return models.fit_logistic(d, weight_col="weight" if balanced else None)
         return models.fit_forest(d)
 
+    return _timed_fit(fit, data)
+
+
+def fit_binary(train: DataFrame, learner: str, balanced: bool = False, featurizer=None):
+    """Fits (or reuses) the featurizer and one binary learner; returns (model, seconds, rows)."""
+    featurizer = featurizer or features.fit_featurizer(train)
+    data = featurize_binary(train, featurizer, balanced)
     try:
-        fitted, secs = _timed_fit(fit, data)
+        fitted, secs = fit_learner(data, learner, balanced)
         rows = data.count()
     finally:
         data.unpersist()
@@ -286,6 +296,11 @@ def _binary_metrics(pred: DataFrame) -> dict:
             "f1": cls.f1, "test_rows": cls.rows}
 
 
+def _held_out(model, test: DataFrame, cols: list[str]) -> DataFrame:
+    """A model's held-out predictions, kept (memory and disk) for the several metrics and reports read from them."""
+    return model.transform(test).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def run_training(
     spark: SparkSession,
     reviews: DataFrame,
@@ -316,11 +331,15 @@ def run_training(
         btrain = prepare.binary_targets(train)
         btest = prepare.binary_targets(test)
         bfeat = features.fit_featurizer(btrain)
+        bdata = featurize_binary(btrain, bfeat)
+        n = bdata.count()
         for learner in (LOGISTIC, FOREST):
-            model, secs, n = fit_binary(btrain, learner, featurizer=bfeat)
+            fitted, secs = fit_learner(bdata, learner)
+            model = models.combine(bfeat, fitted)
             path = f"{models_dir}/{MODEL_FOLDERS[learner]}"
             models.save_model(model, path)
-            pred = model.transform(btest)
+            pred = _held_out(model, btest, ["review_id", "review_body", "sentiment", "label", "prediction",
+                                            "probability"])
             m = _binary_metrics(pred)
             results.append({"model": learner, "task": MODEL_TYPES[learner], **m, "train_time_sec": secs,
                             "train_rows": n})
@@ -337,6 +356,8 @@ def run_training(
             else:
                 importance = models.feature_importance(spark, model.stages[-1], k=20)
                 write_report(importance, f"{output_dir}/rf_feature_importance")
+            pred.unpersist()
+        bdata.unpersist()
 
         # Naive Bayes and the rating model share a featurizer fitted on all training rows.
         names = models.fit_class_index(rows).labels
@@ -346,7 +367,7 @@ def run_training(
         nb, secs, n = fit_multiclass(mtrain, names, featurizer=mfeat)
         path = f"{models_dir}/{MODEL_FOLDERS[NAIVE_BAYES]}"
         models.save_model(nb, path)
-        pred = nb.transform(mtest)
+        pred = _held_out(nb, mtest, ["label", "prediction"])
         cls = metrics.classification_metrics(pred, []).collect()[0]
         results.append({"model": NAIVE_BAYES, "task": MODEL_TYPES[NAIVE_BAYES], "accuracy": cls.accuracy,
                         "precision": cls.precision, "recall": cls.recall, "f1": cls.f1, "train_time_sec": secs,
@@ -356,12 +377,14 @@ def run_training(
                         "path": path, "labels": list(names)})
         write_report(metrics.confusion_counts(pred, []).orderBy("label", "prediction"),
                      f"{output_dir}/confusion_matrix_nb")
+        pred.unpersist()
 
         reg, secs, n = fit_regression(mtrain, featurizer=mfeat)
         path = f"{models_dir}/{MODEL_FOLDERS[RATING]}"
         models.save_model(reg, path)
-        pred = reg.transform(mtest.withColumn("label", F.col("star_rating").cast("double")))
+        pred = _held_out(reg, mtest.withColumn("label", F.col("star_rating").cast("double")), ["label", "prediction"])
         r = metrics.regression_metrics(pred, []).collect()[0]
+        pred.unpersist()
         results.append({"model": RATING, "task": MODEL_TYPES[RATING], "rmse": r.rmse, "mae": r.mae, "r2": r.r2,
                         "train_time_sec": secs, "train_rows": n, "test_rows": r.rows})
         entries.append({"name": RATING, "type": MODEL_TYPES[RATING], "rmse": r.rmse, "mae": r.mae, "r2": r.r2,
