@@ -254,3 +254,16 @@ def helpfulness_by_rating(reviews: DataFrame) -> DataFrame:
         F.avg("helpful_votes").alias("mean_helpful_votes"),
         F.avg("total_votes").alias("mean_total_votes"),
     )
+
+
+def vine_sentiment_share(reviews: DataFrame) -> DataFrame:
+    """Per product category, vine flag and sentiment: rows and their share of the (category, flag) group.
+
+    Categories and flags are compared exactly; nulls are groups of their own.
+    Shares are rounded half up to 3 decimals.
+    """
+    counts = reviews.groupBy("product_category", "vine", sentiment("star_rating").alias("sentiment")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+    group = Window.partitionBy("product_category", "vine")
+    return counts.withColumn("share", F.round(F.col("reviews") / F.sum("reviews").over(group), 3))

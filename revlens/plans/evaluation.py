@@ -195,7 +195,7 @@ def metric_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.withColumn("difference", F.col("recomputed") - F.col("recorded"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _BIN = "('logistic_regression', 'random_forest')"
 _CLS = "('logistic_regression', 'random_forest', 'naive_bayes')"

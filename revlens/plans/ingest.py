@@ -57,7 +57,7 @@ def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("rejected_share", F.round(rejected / F.col("lines"), 4))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _HEADER = "marketplace\tcustomer_id\treview_id\tproduct_id\tproduct_parent\tproduct_title\tproduct_category\t" \
           "star_rating\thelpful_votes\ttotal_votes\tvine\tverified_purchase\treview_headline\treview_body\treview_date"

@@ -181,7 +181,12 @@ def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.helpfulness_by_rating(_reviews(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over
+def vine_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment shares of sponsored (vine) against organic reviews per category."""
+    return profile.vine_sentiment_share(_reviews(spark, tables_dir))
+
+
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
 
@@ -390,3 +395,12 @@ SELECT star_rating, count(*) AS reviews,
        avg(helpful_votes) AS mean_helpful_votes, avg(total_votes) AS mean_total_votes
 FROM reviews GROUP BY 1
 """
+
+VINE_SENTIMENT_SHARE_SQL = f"""
+WITH c AS (
+  SELECT product_category, vine, {_SENTIMENT} AS sentiment, count(*) AS reviews FROM reviews GROUP BY 1, 2, 3
+)
+SELECT product_category, vine, sentiment, reviews,
+       round((reviews / sum(reviews) OVER (PARTITION BY product_category, vine))::DECIMAL(38, 12), 3)::DOUBLE AS share
+FROM c
+"""

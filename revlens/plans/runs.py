@@ -51,7 +51,7 @@ def current_run_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.current_run_per_path(_runs(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _MODELS = """
   SELECT run_id, training_date, coalesce(mode, 'unknown') AS mode, unnest(models) AS m FROM training_runs

@@ -53,7 +53,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB dialect): each stream's final table equals a batch query.
+# Expected-result SQL (DuckDB dialect): each stream's final table equals a batch query.
 
 STREAM_DAILY_SENTIMENT_COUNTS_SQL = """
 SELECT review_date,

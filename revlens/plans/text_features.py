@@ -64,7 +64,7 @@ def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("review_id", F.col("slot").cast("int").alias("slot"), "value").distinct()
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 # MLlib's default English stop-word list, in its own order; the tokenizer
 # and stop-word stages must drop exactly these words.

@@ -464,3 +464,19 @@ def score_requests(model, requests: DataFrame) -> DataFrame:
         "request_id", "requested_at", "sentiment", "confidence", "prob_negative", "prob_positive",
         F.col("review_length").cast("int").alias("review_length"), F.col("word_count").cast("int").alias("word_count"),
     )
+
+
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day (UTC): distinct scored requests, mean positive probability and positive share.
+
+    Retried copies of a request are identical, so each request_id counts once.
+    """
+    model = ensure_run_model(spark, tables_dir, LOGISTIC)
+    requests = read_table(spark, tables_dir, "scoring_requests").dropDuplicates(["request_id"])
+    scored = score_requests(model, requests)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int")).alias("day")
+    return scored.groupBy(day).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("prob_positive").alias("mean_prob_positive"),
+        F.avg((F.col("sentiment") == F.lit("Positive")).cast("double")).alias("positive_share"),
+    )

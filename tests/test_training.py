@@ -150,6 +150,16 @@ def test_request_scoring_batch_and_stream(spark, sf001, run_metrics):
     assert stream.select(*key).exceptAll(batch.select(*key).distinct()).count() == 0
 
 
+def test_score_drift_counts_each_request_once(spark, sf001, run_metrics):
+    drift = training.score_drift_by_day(spark, sf001).collect()
+    requests = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    scorable = requests.where(F.col("text").isNotNull() & (F.col("text") != "")).select("request_id").distinct()
+    assert sum(r.requests for r in drift) == scorable.count()
+    assert all(0.0 <= r.positive_share <= 1.0 and 0.0 <= r.mean_prob_positive <= 1.0 for r in drift)
+    days = requests.select(F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))).distinct()
+    assert {r.day for r in drift} <= {r[0] for r in days.collect()}
+
+
 def test_split_is_stable_disjoint_and_independent_of_sample(spark, sf001):
     df = prepare.trainable_rows(spark.read.parquet(f"{sf001}/reviews.parquet"))
     train, test = sampling.split_train_test(df)
