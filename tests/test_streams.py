@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.plans import evaluation, ingest, streams
@@ -55,3 +56,26 @@ def test_stream_over_whole_table(spark, request, which):
                    streams.STREAM_DAILY_SENTIMENT_COUNTS_SQL)
     assert_matches(streams.stream_prediction_accuracy(spark, tables), tables, evaluation.AUDIT_ACCURACY_SQL)
     assert_matches(streams.stream_ingest_review_lines(spark, tables), tables, ingest.INGEST_REVIEWS_RAW_SQL)
+
+
+def test_request_scoring_survives_restarts_and_late_retries(spark, sf001, scratch_dir):
+    os.link(f"{sf001}/reviews.parquet", f"{scratch_dir}/reviews.parquet")
+    requests = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    # Split in arrival (table) order, as files would land: a retry can fall in a later file than its original.
+    n = requests.count()
+    numbered = requests.coalesce(1).withColumn(
+        "_part", F.floor(F.row_number().over(Window.orderBy(F.monotonically_increasing_id())) * 3 / (n + 1))
+    )
+    staged = []
+    for i in range(3):
+        path = f"{scratch_dir}/_staging/scoring_requests-{i}"
+        numbered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        staged.append(path)
+    _publish(scratch_dir, "scoring_requests", staged[0])
+    first = streams.stream_score_requests(spark, scratch_dir).count()
+    for s in staged[1:]:
+        _publish(scratch_dir, "scoring_requests", s)
+    result = streams.stream_score_requests(spark, scratch_dir)
+    scorable = requests.where(F.col("text").isNotNull() & (F.col("text") != "")).select("request_id").distinct()
+    assert 0 < first <= result.count()
+    assert result.count() == result.select("request_id").distinct().count() == scorable.count()
