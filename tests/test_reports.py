@@ -104,3 +104,50 @@ def test_golden_regression_metrics(spark):
     for weight in (None, "w"):
         m = metrics.regression_metrics(df.withColumn("w", F.lit(1)), ["g"], weight=weight).collect()[0]
         assert abs(m.rmse - 0.935414) < 1e-6 and abs(m.mae - 0.75) < 1e-12 and abs(m.r2 - 0.6) < 1e-12
+
+
+def test_metrics_equal_mllib_evaluators(spark, sf001):
+    from pyspark.ml.evaluation import (
+        BinaryClassificationEvaluator,
+        MulticlassClassificationEvaluator,
+        RegressionEvaluator,
+    )
+    from pyspark.ml.functions import array_to_vector
+
+    from revlens.operators import metrics
+
+    preds = spark.read.parquet(f"{sf001}/test_predictions.parquet")
+    one = preds.select("run_id", "model").distinct().orderBy("run_id", "model").first()
+    lr = preds.where((F.col("run_id") == one.run_id) & (F.col("model") == "logistic_regression"))
+    lr = lr.where(F.col("label").isNotNull() & F.col("prediction").isNotNull() & F.col("probability").isNotNull())
+    ours = metrics.classification_metrics(lr, []).first()
+    for name, value in [("accuracy", ours.accuracy), ("weightedPrecision", ours.precision),
+                        ("weightedRecall", ours.recall), ("weightedFMeasure", ours.f1)]:
+        theirs = MulticlassClassificationEvaluator(metricName=name).evaluate(lr)
+        assert abs(theirs - value) < 1e-9, name
+    scored = lr.withColumn("score", F.get("probability", 1))
+    exact = metrics.roc_auc(scored, []).first().auc
+    raw = lr.select("label", array_to_vector("probability").alias("rawPrediction"))
+    mllib = BinaryClassificationEvaluator(numBins=0).evaluate(raw)
+    assert abs(exact - mllib) < 1e-9
+    reg = preds.where((F.col("model") == "rating_prediction") & F.col("label").isNotNull()
+                      & F.col("prediction").isNotNull() & (F.col("run_id") == one.run_id))
+    ours = metrics.regression_metrics(reg, []).first()
+    for name, value in [("rmse", ours.rmse), ("mae", ours.mae), ("r2", ours.r2)]:
+        assert abs(RegressionEvaluator(metricName=name).evaluate(reg) - value) < 1e-9, name
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matrix_cells_sum_to_row_counts(spark, request, which):
+    tables = request.getfixturevalue(which)
+    matrix = evaluation.confusion_matrix(spark, tables)
+    cells = F.col("predicted_0") + F.col("predicted_1") + F.coalesce(F.col("predicted_2"), F.lit(0))
+    sums = {(r.run_id, r.model): r.n for r in matrix.groupBy("run_id", "model").agg(F.sum(cells).alias("n")).collect()}
+    counts = evaluation.confusion_counts(spark, tables).where(
+        F.col("label").isin(0.0, 1.0, 2.0) & F.col("prediction").isin(0.0, 1.0, 2.0)
+    )
+    expected = {(r.run_id, r.model): r.n for r in counts.groupBy("run_id", "model").agg(F.sum("count").alias("n")).collect()}
+    assert sums == expected
+    percent = evaluation.confusion_matrix_percent(spark, tables)
+    row = F.col("predicted_0") + F.col("predicted_1") + F.coalesce(F.col("predicted_2"), F.lit(0.0))
+    assert percent.where((F.abs(row - 100) > 1e-9) & (row != 0)).count() == 0

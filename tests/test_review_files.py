@@ -2,9 +2,14 @@
 
 import datetime
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from revlens.schema import REVIEW_HEADER
 from revlens.sources import review_files
 
+from .quoted_oracle import expected_rows
+
 
 def _row(body, rating="5", date="2015-01-02", rid="R1"):
     fields = ["US", "C1", rid, "P1", "G1", "Item", "Books", rating, "1", "2", "N", "Y", "Head", body, date]
@@ -73,3 +78,26 @@ def test_quoted_state_is_per_file(spark):
     }
     kept = [r.review_id for r in review_files.parse_quoted_review_lines(_lines(spark, files)).collect()]
     assert kept == ["B1"]
+
+
+# Made-up field values chosen to stress quoting: quotes at the start, doubled, mid-text and unclosed,
+# tabs and newlines inside quotes, empty fields, bad numbers and dates.
+_PIECES = ['"', '""', "a", "b c", "\t", "\n", "5", "-3", "x", "2015-01-02", "2015-02-30", "NA", " ", "\r"]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.lists(st.sampled_from(_PIECES), max_size=4), min_size=1, max_size=6),
+                min_size=1, max_size=8))
+def test_quoted_parser_matches_brute_force_on_random_files(spark, files):
+    lines = []
+    for f, records in enumerate(files):
+        text_lines = [REVIEW_HEADER]
+        for pieces in records:
+            body = "".join(pieces)
+            text_lines += _row(body, rid=f"R{f}x{len(text_lines)}").split("\n")
+        for i, line in enumerate(text_lines):
+            lines.append((f"file{f}.tsv", i + 1, line))
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = sorted((tuple(r) for r in review_files.parse_quoted_review_lines(df, chunk_lines=2).collect()), key=str)
+    exp = sorted(expected_rows(df.collect()), key=str)
+    assert got == exp
