@@ -30,6 +30,7 @@ from revlens.schema import (
     FOREST,
     LOGISTIC,
     NAIVE_BAYES,
+    NUMERIC_FEATURES,
     RATING,
     SAMPLE_FRACTION,
     SEED,
@@ -321,7 +322,10 @@ def run_training(
     output_dir = output_dir.rstrip("/")
     raw_rows = reviews.count()
     sampled = sampling.sample_reviews(prepare.trainable_rows(reviews), fraction, seed)
-    rows = all_sentiment_rows(sampled).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the columns the fits, metrics and reports read are kept for the run.
+    rows = all_sentiment_rows(sampled).select(
+        "review_id", "review_body", "star_rating", "sentiment", *NUMERIC_FEATURES
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total_samples = rows.count()
         train, test = sampling.split_train_test(rows, train_ratio, seed)
