@@ -267,3 +267,37 @@ def vine_sentiment_share(reviews: DataFrame) -> DataFrame:
     )
     group = Window.partitionBy("product_category", "vine")
     return counts.withColumn("share", F.round(F.col("reviews") / F.sum("reviews").over(group), 3))
+
+
+def category_rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per product category and review month: rated rows, mean rating and its gap to the category's mean.
+
+    The category mean weights every rated row equally; it is taken over the
+    monthly groups of the category, a small table.
+    """
+    month = F.trunc("review_date", "month").alias("month")
+    g = reviews.groupBy("product_category", month).agg(
+        F.count("star_rating").alias("rated"), F.sum("star_rating").alias("rating_sum")
+    )
+    category = Window.partitionBy("product_category")
+    overall = F.sum("rating_sum").over(category) / F.sum("rated").over(category)
+    mean = F.try_divide(F.col("rating_sum").cast("double"), F.col("rated"))
+    return g.select(
+        "product_category", "month", "rated", mean.alias("mean_rating"), overall.alias("category_mean"),
+        (mean - overall).alias("difference"),
+    )
+
+
+def reviewer_duplicate_share(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: rows, distinct rows, distinct review ids and the share of rows that repeat an id.
+
+    Rows are compared through the same null-aware digest as duplicate_review_ids.
+    """
+    cols = [c for c in REVIEW_COLUMNS if c in reviews.columns]
+    df = reviews.select("customer_id", "review_id", _null_aware_digest(cols).alias("row_digest"))
+    g = df.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("row_digest").alias("distinct_rows"),
+        F.count_distinct("review_id").alias("distinct_ids"),
+    )
+    return g.withColumn("repeat_share", F.round((F.col("reviews") - F.col("distinct_ids")) / F.col("reviews"), 4))

@@ -186,6 +186,16 @@ def vine_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.vine_sentiment_share(_reviews(spark, tables_dir))
 
 
+def category_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean rating of each category against the category's overall mean."""
+    return profile.category_rating_drift(_reviews(spark, tables_dir))
+
+
+def reviewer_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each reviewer's rows repeat a row or a review id, to find double-counted crawls."""
+    return profile.reviewer_duplicate_share(_reviews(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
@@ -404,3 +414,26 @@ SELECT product_category, vine, sentiment, reviews,
        round((reviews / sum(reviews) OVER (PARTITION BY product_category, vine))::DECIMAL(38, 12), 3)::DOUBLE AS share
 FROM c
 """
+
+CATEGORY_RATING_DRIFT_SQL = """
+WITH g AS (
+  SELECT product_category, date_trunc('month', review_date)::DATE AS month, count(star_rating) AS rated,
+         sum(star_rating) AS rating_sum
+  FROM reviews GROUP BY 1, 2
+), w AS (
+  SELECT *, sum(rating_sum) OVER (PARTITION BY product_category) / sum(rated) OVER (PARTITION BY product_category)
+              AS category_mean
+  FROM g
+)
+SELECT product_category, month, rated, CASE WHEN rated > 0 THEN rating_sum / rated END AS mean_rating,
+       category_mean, CASE WHEN rated > 0 THEN rating_sum / rated END - category_mean AS difference
+FROM w
+"""
+
+REVIEWER_DUPLICATE_SHARE_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS reviews, count(DISTINCT review_id) AS distinct_ids FROM reviews GROUP BY 1),
+d AS (SELECT customer_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM reviews) GROUP BY 1)
+SELECT c.customer_id, reviews, distinct_rows, distinct_ids,
+       round(((reviews - distinct_ids) / reviews)::DECIMAL(38, 12), 4)::DOUBLE AS repeat_share
+FROM c JOIN d ON c.customer_id IS NOT DISTINCT FROM d.customer_id
+"""

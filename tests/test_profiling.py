@@ -32,6 +32,8 @@ CASES = [
     (jobs.monthly_sentiment_trend, jobs.MONTHLY_SENTIMENT_TREND_SQL),
     (jobs.helpfulness_by_rating, jobs.HELPFULNESS_BY_RATING_SQL),
     (jobs.vine_sentiment_share, jobs.VINE_SENTIMENT_SHARE_SQL),
+    (jobs.category_rating_drift, jobs.CATEGORY_RATING_DRIFT_SQL),
+    (jobs.reviewer_duplicate_share, jobs.REVIEWER_DUPLICATE_SHARE_SQL),
 ]
 
 
