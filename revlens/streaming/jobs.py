@@ -1,13 +1,15 @@
 """Streaming jobs over table folders.
 
-A source is a folder plus a file-name pattern (``reviews*.parquet``), read
-as new files arrive. Each job runs until the files present have been
-processed (``availableNow``) and can be started again later to pick up new
-files. The results are tables under the job's output folder.
+A source is a table's folder of part files, or a folder plus a file-name
+pattern (``reviews*.parquet``), read as new files arrive. Each job runs
+until the files present have been processed (``availableNow``) and can be
+started again later to pick up new files. The results are tables under the
+job's output folder.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,24 @@ SNAPSHOT_COLUMN = "batch_id"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one table in ``folder`` (``<table>*.parquet``)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of one table's Parquet files.
+
+    When ``<folder>/<table>.parquet`` is a folder of part files, new part
+    files in it are the stream; otherwise files named ``<table>*.parquet``
+    that land in ``folder`` are.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    try:
+        files = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path).inputFiles()
+    except AnalysisException:
+        files = []
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if files and not single_file:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -79,3 +79,9 @@ def test_request_scoring_survives_restarts_and_late_retries(spark, sf001, scratc
     scorable = requests.where(F.col("text").isNotNull() & (F.col("text") != "")).select("request_id").distinct()
     assert 0 < first <= result.count()
     assert result.count() == result.select("request_id").distinct().count() == scorable.count()
+
+
+def test_stream_reads_a_table_folder_of_part_files(spark, sf001, scratch_dir):
+    spark.read.parquet(f"{sf001}/reviews.parquet").repartition(3).write.parquet(f"{scratch_dir}/reviews.parquet")
+    result = streams.stream_daily_sentiment_counts(spark, scratch_dir)
+    assert_matches(result, sf001, streams.STREAM_DAILY_SENTIMENT_COUNTS_SQL)
