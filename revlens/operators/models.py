@@ -70,8 +70,12 @@ def combine(featurizer: PipelineModel, *stages) -> PipelineModel:
     return PipelineModel(stages=[*featurizer.stages, *stages])
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Saves a fitted pipeline; an existing ``path`` is an error unless ``replace`` is set."""
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

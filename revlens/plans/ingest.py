@@ -10,15 +10,17 @@ from revlens.sources.tables import read_table
 from revlens.workspace import job_dir
 
 
-def ingest_lines(lines: DataFrame, reviews_path: str, quarantine_path: str) -> None:
+def ingest_lines(lines: DataFrame, reviews_path: str, quarantine_path: str, replace: bool = False) -> None:
     """Writes kept records and rejected lines of a line table as two Parquet tables.
 
     The line table is persisted once so both outputs come from a single scan.
+    Existing tables are an error unless ``replace`` is set.
     """
+    mode = "overwrite" if replace else "errorifexists"
     lines = lines.persist()
     try:
-        review_files.parse_review_lines(lines).write.mode("overwrite").parquet(reviews_path)
-        review_files.rejected_review_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        review_files.parse_review_lines(lines).write.mode(mode).parquet(reviews_path)
+        review_files.rejected_review_lines(lines).write.mode(mode).parquet(quarantine_path)
     finally:
         lines.unpersist()
 
@@ -36,7 +38,7 @@ def ingest_reviews_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the line ingest into a review table and a quarantine table; returns the quarantine."""
     out = job_dir(spark, tables_dir, "ingest")
-    ingest_lines(read_table(spark, tables_dir, "review_lines"), f"{out}/reviews", f"{out}/quarantine")
+    ingest_lines(read_table(spark, tables_dir, "review_lines"), f"{out}/reviews", f"{out}/quarantine", replace=True)
     return spark.read.parquet(f"{out}/quarantine")
 
 

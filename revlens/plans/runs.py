@@ -22,7 +22,7 @@ def run_manifest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One formatted comparison line per run and model; also written as a headed CSV per run."""
     table = reports.model_comparison(reports.run_models(_runs(spark, tables_dir)))
-    write_report(table, job_dir(spark, tables_dir, "reports", "model_comparison"), partition_by=["run_id"])
+    write_report(table, job_dir(spark, tables_dir, "reports", "model_comparison"), partition_by=["run_id"], replace=True)
     return table
 
 

@@ -77,7 +77,7 @@ def read_meta(spark: SparkSession, path: str) -> dict | None:
 
 def write_meta(spark: SparkSession, path: str, meta: dict) -> None:
     """Marks a saved model complete; written after the model itself."""
-    write_manifest(spark.createDataFrame([meta], META_SCHEMA), path + "_meta")
+    write_manifest(spark.createDataFrame([meta], META_SCHEMA), path + "_meta", replace=True)
 
 
 def _timed_fit(fit, train: DataFrame):
@@ -143,7 +143,7 @@ def ensure_model(spark: SparkSession, path: str, train_fn) -> tuple:
     meta = read_meta(spark, path)
     if meta is None:
         model, secs, rows, names = train_fn()
-        models.save_model(model, path)
+        models.save_model(model, path, replace=True)
         meta = {"name": path.rsplit("/", 1)[-1], "train_rows": rows, "train_time_sec": secs, "class_names": names}
         write_meta(spark, path, meta)
     return models.load_model(path), meta
@@ -193,7 +193,7 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     """The twenty most important slots of the sentiment forest, also written beside the model."""
     model, _ = _binary_model(spark, tables_dir, FOREST)
     table = models.feature_importance(spark, model.stages[-1], k=20)
-    write_report(table, _model_path(spark, tables_dir, MODEL_FOLDERS[FOREST]) + "_importance")
+    write_report(table, _model_path(spark, tables_dir, MODEL_FOLDERS[FOREST]) + "_importance", replace=True)
     return table
 
 
@@ -314,8 +314,10 @@ def run_training(
 ) -> DataFrame:
     """Prepares, samples, splits, fits and evaluates the four models and writes every artifact.
 
-    Outputs replace earlier ones at the same paths, and the manifest
-    (``model_metadata``) is written last, so it marks a complete run.
+    Each artifact has a fixed name under ``models_dir`` or ``output_dir`` and
+    replaces the artifact of that name from an earlier run (nothing else in
+    the folders is touched); the manifest (``model_metadata``) is written
+    last, so it marks a complete run.
     Returns one row of held-out metrics per model.
     """
     models_dir = models_dir.rstrip("/")
@@ -341,7 +343,7 @@ def run_training(
             fitted, secs = fit_learner(bdata, learner)
             model = models.combine(bfeat, fitted)
             path = f"{models_dir}/{MODEL_FOLDERS[learner]}"
-            models.save_model(model, path)
+            models.save_model(model, path, replace=True)
             pred = _held_out(model, btest, ["review_id", "review_body", "sentiment", "label", "prediction",
                                             "probability"])
             m = _binary_metrics(pred)
@@ -352,14 +354,14 @@ def run_training(
                             "recall": m["recall"], "train_time_sec": secs, "path": path})
             counts = metrics.confusion_counts(pred, []).orderBy("label", "prediction")
             suffix = "" if learner == LOGISTIC else "_rf"
-            write_report(counts, f"{output_dir}/confusion_matrix{suffix}")
+            write_report(counts, f"{output_dir}/confusion_matrix{suffix}", replace=True)
             if learner == LOGISTIC:
                 sample = pred.select("review_id", "review_body", "sentiment", "label", "prediction", "probability")
                 write_report(sample.orderBy("review_id").limit(1000).drop("review_id"),
-                             f"{output_dir}/lr_predictions_sample")
+                             f"{output_dir}/lr_predictions_sample", replace=True)
             else:
                 importance = models.feature_importance(spark, model.stages[-1], k=20)
-                write_report(importance, f"{output_dir}/rf_feature_importance")
+                write_report(importance, f"{output_dir}/rf_feature_importance", replace=True)
             pred.unpersist()
         bdata.unpersist()
 
@@ -370,7 +372,7 @@ def run_training(
         mfeat = features.fit_featurizer(mtrain)
         nb, secs, n = fit_multiclass(mtrain, names, featurizer=mfeat)
         path = f"{models_dir}/{MODEL_FOLDERS[NAIVE_BAYES]}"
-        models.save_model(nb, path)
+        models.save_model(nb, path, replace=True)
         pred = _held_out(nb, mtest, ["label", "prediction"])
         cls = metrics.classification_metrics(pred, []).collect()[0]
         results.append({"model": NAIVE_BAYES, "task": MODEL_TYPES[NAIVE_BAYES], "accuracy": cls.accuracy,
@@ -380,12 +382,12 @@ def run_training(
                         "f1": cls.f1, "precision": cls.precision, "recall": cls.recall, "train_time_sec": secs,
                         "path": path, "labels": list(names)})
         write_report(metrics.confusion_counts(pred, []).orderBy("label", "prediction"),
-                     f"{output_dir}/confusion_matrix_nb")
+                     f"{output_dir}/confusion_matrix_nb", replace=True)
         pred.unpersist()
 
         reg, secs, n = fit_regression(mtrain, featurizer=mfeat)
         path = f"{models_dir}/{MODEL_FOLDERS[RATING]}"
-        models.save_model(reg, path)
+        models.save_model(reg, path, replace=True)
         pred = _held_out(reg, mtest.withColumn("label", F.col("star_rating").cast("double")), ["label", "prediction"])
         r = metrics.regression_metrics(pred, []).collect()[0]
         pred.unpersist()
@@ -399,9 +401,9 @@ def run_training(
     result = spark.createDataFrame([tuple(r.get(f.name) for f in RESULT_SCHEMA.fields) for r in results], RESULT_SCHEMA)
     run = _manifest(spark, entries, data_path, models_dir, output_dir, total_samples, raw_rows, fraction)
     comparison = reports.model_comparison(reports.run_models(run))
-    write_report(comparison.drop("run_id"), f"{output_dir}/model_comparison")
-    write_report(result, f"{output_dir}/model_results")
-    write_manifest(run, f"{output_dir}/model_metadata")
+    write_report(comparison.drop("run_id"), f"{output_dir}/model_comparison", replace=True)
+    write_report(result, f"{output_dir}/model_results", replace=True)
+    write_manifest(run, f"{output_dir}/model_metadata", replace=True)
     return spark.read.option("header", True).schema(RESULT_SCHEMA).csv(f"{output_dir}/model_results")
 
 

@@ -25,14 +25,22 @@ def flatten_for_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Headed CSV at ``path``, replacing what was there; one folder per partition value if asked."""
-    writer = flatten_for_text(df).write.mode("overwrite").option("header", True)
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_report(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Headed CSV at ``path``; one folder per partition value if asked.
+
+    An existing ``path`` is an error unless ``replace`` is set, in which case
+    its content is replaced.
+    """
+    writer = flatten_for_text(df).write.mode(_mode(replace)).option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def write_manifest(df: DataFrame, path: str) -> None:
-    """A manifest table as one JSON file, replacing what was there."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def write_manifest(df: DataFrame, path: str, replace: bool = False) -> None:
+    """A manifest table as one JSON file; an existing ``path`` is replaced only with ``replace``."""
+    df.coalesce(1).write.mode(_mode(replace)).json(path)
