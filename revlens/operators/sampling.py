@@ -80,7 +80,14 @@ def class_weight_table(train: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def with_class_weights(train: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
-    """Adds inverse-frequency weights; the per-class table has one row per class."""
-    weights = class_weight_table(train, label).select(label, F.col("weight").alias(out))
+def with_class_weights(
+    train: DataFrame, label: str = "label", out: str = "weight", counts_from: DataFrame | None = None
+) -> DataFrame:
+    """Adds inverse-frequency weights; the per-class table has one row per class, so it is broadcast.
+
+    ``counts_from`` gives the rows to count classes on when ``train`` is
+    costly to recompute (for example featurized rows); by default ``train``.
+    """
+    source = counts_from if counts_from is not None else train
+    weights = class_weight_table(source, label).select(label, F.col("weight").alias(out))
     return train.join(F.broadcast(weights), label, "left")

@@ -110,7 +110,8 @@ def featurize_binary(train: DataFrame, featurizer, balanced: bool = False) -> Da
     cols = ["label", "features"]
     data = featurizer.transform(train)
     if balanced:
-        data = sampling.with_class_weights(data)
+        # Class counts come from the label column alone, not from the featurized rows.
+        data = sampling.with_class_weights(data, counts_from=train.select("label"))
         cols.append("weight")
     return prepare.spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
 
