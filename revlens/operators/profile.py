@@ -301,3 +301,21 @@ def reviewer_duplicate_share(reviews: DataFrame) -> DataFrame:
         F.count_distinct("review_id").alias("distinct_ids"),
     )
     return g.withColumn("repeat_share", F.round((F.col("reviews") - F.col("distinct_ids")) / F.col("reviews"), 4))
+
+
+def product_parent_rollup(reviews: DataFrame) -> DataFrame:
+    """Per product family (product_parent; null a family of its own): products, rows, mean rating, sentiments.
+
+    A family holding a hot product is large; every aggregate except the
+    distinct product count is algebraic, and that count is planned as a
+    two-level aggregate keyed by family and product.
+    """
+    s = sentiment("star_rating")
+    return reviews.groupBy("product_parent").agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("star_rating").alias("mean_rating"),
+        F.count_if(s == F.lit("positive")).alias("positive"),
+        F.count_if(s == F.lit("neutral")).alias("neutral"),
+        F.count_if(s == F.lit("negative")).alias("negative"),
+    )

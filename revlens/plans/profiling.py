@@ -196,6 +196,11 @@ def reviewer_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reviewer_duplicate_share(_reviews(spark, tables_dir))
 
 
+def product_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products, reviews, mean rating and sentiment counts per product family."""
+    return profile.product_parent_rollup(_reviews(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
@@ -437,3 +442,11 @@ SELECT c.customer_id, reviews, distinct_rows, distinct_ids,
        round(((reviews - distinct_ids) / reviews)::DECIMAL(38, 12), 4)::DOUBLE AS repeat_share
 FROM c JOIN d ON c.customer_id IS NOT DISTINCT FROM d.customer_id
 """
+
+PRODUCT_PARENT_ROLLUP_SQL = f"""
+SELECT product_parent, count(DISTINCT product_id) AS products, count(*) AS reviews, avg(star_rating) AS mean_rating,
+       count(*) FILTER (WHERE star_rating >= 4) AS positive,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'neutral') AS neutral,
+       count(*) FILTER (WHERE star_rating <= 2) AS negative
+FROM reviews GROUP BY 1
+"""

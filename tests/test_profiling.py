@@ -34,6 +34,7 @@ CASES = [
     (jobs.vine_sentiment_share, jobs.VINE_SENTIMENT_SHARE_SQL),
     (jobs.category_rating_drift, jobs.CATEGORY_RATING_DRIFT_SQL),
     (jobs.reviewer_duplicate_share, jobs.REVIEWER_DUPLICATE_SHARE_SQL),
+    (jobs.product_parent_rollup, jobs.PRODUCT_PARENT_ROLLUP_SQL),
 ]
 
 
