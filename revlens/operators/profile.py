@@ -319,3 +319,26 @@ def product_parent_rollup(reviews: DataFrame) -> DataFrame:
         F.count_if(s == F.lit("neutral")).alias("neutral"),
         F.count_if(s == F.lit("negative")).alias("negative"),
     )
+
+
+def hot_key_share(reviews: DataFrame, total: int, k: int = 20) -> DataFrame:
+    """The ``k`` largest products and product families: rank, rows, share and running share of all rows.
+
+    Each level is a grouped count and a distributed top-k (ties by key, nulls
+    first); the running share is a window over the ``k`` rows kept.
+    """
+    parts = []
+    for level, key in (("product", "product_id"), ("family", "product_parent")):
+        counts = reviews.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("reviews"))
+        top = counts.orderBy(F.desc("reviews"), F.asc_nulls_first("key")).limit(k)
+        order = Window.orderBy(F.desc("reviews"), F.asc_nulls_first("key"))
+        parts.append(top.select(
+            F.lit(level).alias("level"),
+            F.row_number().over(order).alias("rank"),
+            "key",
+            "reviews",
+            (F.col("reviews") / F.lit(float(total))).alias("share"),
+            (F.sum("reviews").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+             / F.lit(float(total))).alias("running_share"),
+        ))
+    return parts[0].unionByName(parts[1])

@@ -201,6 +201,12 @@ def product_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.product_parent_rollup(_reviews(spark, tables_dir))
 
 
+def hot_product_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all reviews held by the twenty largest products and product families."""
+    reviews = _reviews(spark, tables_dir)
+    return profile.hot_key_share(reviews, reviews.count(), 20)
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.
@@ -450,3 +456,14 @@ SELECT product_parent, count(DISTINCT product_id) AS products, count(*) AS revie
        count(*) FILTER (WHERE star_rating <= 2) AS negative
 FROM reviews GROUP BY 1
 """
+
+HOT_PRODUCT_SHARE_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  WITH c AS (SELECT {key} AS key, count(*) AS reviews FROM reviews GROUP BY 1),
+  r AS (SELECT *, row_number() OVER (ORDER BY reviews DESC, key ASC NULLS FIRST) AS rank FROM c)
+  SELECT '{level}' AS level, CAST(rank AS INTEGER) AS rank, key, reviews,
+         reviews / (SELECT count(*) FROM reviews)::DOUBLE AS share,
+         sum(reviews) OVER (ORDER BY rank) / (SELECT count(*) FROM reviews)::DOUBLE AS running_share
+  FROM r WHERE rank <= 20)"""
+    for level, key in (("product", "product_id"), ("family", "product_parent"))
+)

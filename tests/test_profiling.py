@@ -35,6 +35,7 @@ CASES = [
     (jobs.category_rating_drift, jobs.CATEGORY_RATING_DRIFT_SQL),
     (jobs.reviewer_duplicate_share, jobs.REVIEWER_DUPLICATE_SHARE_SQL),
     (jobs.product_parent_rollup, jobs.PRODUCT_PARENT_ROLLUP_SQL),
+    (jobs.hot_product_share, jobs.HOT_PRODUCT_SHARE_SQL),
 ]
 
 
