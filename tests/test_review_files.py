@@ -101,3 +101,23 @@ def test_quoted_parser_matches_brute_force_on_random_files(spark, files):
     got = sorted((tuple(r) for r in review_files.parse_quoted_review_lines(df, chunk_lines=2).collect()), key=str)
     exp = sorted(expected_rows(df.collect()), key=str)
     assert got == exp
+
+
+def test_line_numbers_survive_many_splits_per_file(spark, scratch_dir):
+    # Made-up files of numbered lines, read with small splits so each file spans many tasks.
+    for f in range(3):
+        with open(f"{scratch_dir}/part{f}.tsv", "w", encoding="utf-8") as out:
+            for i in range(1, 4001):
+                out.write(f"file{f} line {i} é\r\n" if i % 7 else f"file{f} line {i}\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = review_files.read_review_lines(spark, scratch_dir)
+        assert lines.rdd.getNumPartitions() > 3
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 12000
+    for r in rows:
+        name, word, number = r.line.rstrip("\r").split(" ")[:3]
+        assert r.file_name.endswith(f"/part{name[-1]}.tsv") and int(number) == r.line_no
