@@ -8,6 +8,7 @@ per group.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -342,3 +343,27 @@ def hot_key_share(reviews: DataFrame, total: int, k: int = 20) -> DataFrame:
              / F.lit(float(total))).alias("running_share"),
         ))
     return parts[0].unionByName(parts[1])
+
+
+def rating_by_length_decile(reviews: DataFrame, rel_error: float = 0.001) -> DataFrame:
+    """Per decile of body length: its bounds, rows, mean rating and sentiment shares.
+
+    Decile edges come from an approximate quantile pass (nine numbers, within
+    ``rel_error`` in rank), then every row is bucketed by them. Equal edges
+    merge deciles, so fewer than ten rows can come back.
+    """
+    lengths = reviews.select(review_length("review_body").cast("double").alias("length"),
+                             "star_rating", sentiment("star_rating").alias("sentiment"))
+    edges = lengths.approxQuantile("length", [i / 10 for i in range(1, 10)], rel_error)
+    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="length", outputCol="decile").transform(lengths)
+    g = bucketed.groupBy("decile").agg(
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("star_rating").alias("mean_rating"),
+        F.avg((F.col("sentiment") == F.lit("positive")).cast("double")).alias("positive_share"),
+        F.avg((F.col("sentiment") == F.lit("negative")).cast("double")).alias("negative_share"),
+    )
+    return g.select(F.col("decile").cast("int").alias("decile"), "min_length", "max_length", "reviews",
+                    "mean_rating", "positive_share", "negative_share")

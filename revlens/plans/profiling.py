@@ -207,6 +207,11 @@ def hot_product_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.hot_key_share(reviews, reviews.count(), 20)
 
 
+def rating_by_length_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating and sentiment shares per decile of review length."""
+    return profile.rating_by_length_decile(_reviews(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # views named after the tables. Rounding goes through DECIMAL so that ties
 # round half up on the decimal value, as Spark's round does.

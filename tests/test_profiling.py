@@ -44,3 +44,13 @@ CASES = [
 def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_length_deciles_cover_every_row_in_order(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    rows = sorted(jobs.rating_by_length_decile(spark, sf001).collect(), key=lambda r: r.decile)
+    assert sum(r.reviews for r in rows) == reviews.count()
+    assert all(a.max_length <= b.min_length for a, b in zip(rows, rows[1:]))
+    assert 5 <= len(rows) <= 10
+    big = max(rows, key=lambda r: r.reviews)
+    assert big.reviews <= 0.2 * reviews.count() or big.min_length == big.max_length
