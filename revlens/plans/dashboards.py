@@ -42,7 +42,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape, types, missing values, ratings, sentiment shares, lengths, flags and votes of the reviews."""
+    """Shape, types, missing values, ratings, sentiment shares, lengths, flags, votes and hot keys of the reviews."""
     reviews = read_table(spark, tables_dir, "reviews")
     overview = profile.column_overview(reviews)
     hist = profile.length_histogram(reviews)
@@ -59,6 +59,11 @@ def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                "mean_helpful_votes": F.col("mean_helpful_votes"), "mean_total_votes": F.col("mean_total_votes")}),
         _rows(profile.verified_share(reviews), "verified_share", F.col("verified_purchase"),
               {"share": F.col("share")}),
+        _rows(profile.helpfulness_by_rating(reviews), "helpfulness_by_rating", F.col("star_rating"),
+              {"reviews": F.col("reviews"), "voted": F.col("voted"), "mean_helpfulness": F.col("mean_helpfulness")}),
+        _rows(profile.hot_key_share(reviews, overview.first()["rows"], 10), "largest_keys",
+              F.concat_ws(":", "level", "key"), {"rank": F.col("rank"), "reviews": F.col("reviews"),
+                                                 "share": F.col("share")}),
     ]
     return _union(parts)
 
