@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime
 import getpass
+import hashlib
 import time
 import uuid
 
@@ -150,8 +151,21 @@ def ensure_model(spark: SparkSession, path: str, train_fn) -> tuple:
     return models.load_model(path), meta
 
 
-def _model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return job_dir(spark, tables_dir, "models", name)
+def reviews_version(spark: SparkSession, tables_dir: str) -> str:
+    """A short digest of the review table's file list and row count.
+
+    Saved models and runs live under it, so a table rewritten in place gets
+    fresh models instead of ones fitted on its old rows. The row count comes
+    from Parquet footers.
+    """
+    reviews = read_table(spark, tables_dir, "reviews")
+    stamp = "\n".join(sorted(reviews.inputFiles())) + f"\n{reviews.count()}"
+    return hashlib.sha1(stamp.encode("utf-8")).hexdigest()[:10]
+
+
+def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job over ``tables_dir`` keeps the saved model ``name``."""
+    return job_dir(spark, tables_dir, "models", reviews_version(spark, tables_dir), name)
 
 
 def _binary_model(spark: SparkSession, tables_dir: str, learner: str, balanced: bool = False):
@@ -163,7 +177,7 @@ def _binary_model(spark: SparkSession, tables_dir: str, learner: str, balanced:
         model, secs, rows = fit_binary(train, learner, balanced)
         return model, secs, rows, None
 
-    model, _ = ensure_model(spark, _model_path(spark, tables_dir, name), train_fn)
+    model, _ = ensure_model(spark, model_path(spark, tables_dir, name), train_fn)
     return model, test
 
 
@@ -194,7 +208,7 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     """The twenty most important slots of the sentiment forest, also written beside the model."""
     model, _ = _binary_model(spark, tables_dir, FOREST)
     table = models.feature_importance(spark, model.stages[-1], k=20)
-    write_report(table, _model_path(spark, tables_dir, MODEL_FOLDERS[FOREST]) + "_importance", replace=True)
+    write_report(table, model_path(spark, tables_dir, MODEL_FOLDERS[FOREST]) + "_importance", replace=True)
     return table
 
 
@@ -239,7 +253,7 @@ def train_naive_bayes_sentiment(spark: SparkSession, tables_dir: str) -> DataFra
         model, secs, rows = fit_multiclass(train, names)
         return model, secs, rows, list(names)
 
-    model, meta = ensure_model(spark, _model_path(spark, tables_dir, MODEL_FOLDERS[NAIVE_BAYES]), train_fn)
+    model, meta = ensure_model(spark, model_path(spark, tables_dir, MODEL_FOLDERS[NAIVE_BAYES]), train_fn)
     stored = meta["class_names"]
     pred = model.transform(test.withColumn("label", class_label(stored)))
     return pred.select("review_id", "sentiment", "label", "prediction", "predicted_sentiment")
@@ -254,7 +268,7 @@ def train_rating_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
         model, secs, n = fit_regression(train)
         return model, secs, n, None
 
-    model, _ = ensure_model(spark, _model_path(spark, tables_dir, MODEL_FOLDERS[RATING]), train_fn)
+    model, _ = ensure_model(spark, model_path(spark, tables_dir, MODEL_FOLDERS[RATING]), train_fn)
     pred = model.transform(test.withColumn("label", F.col("star_rating").cast("double")))
     return pred.select("review_id", "label", "prediction")
 
@@ -439,20 +453,22 @@ def read_manifest(spark: SparkSession, output_dir: str) -> DataFrame | None:
         return None
 
 
-def _run_dirs(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return job_dir(spark, tables_dir, "run", "models"), job_dir(spark, tables_dir, "run", "output")
+def run_dirs(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The models and output folders of the training run over ``tables_dir``."""
+    base = job_dir(spark, tables_dir, "run", reviews_version(spark, tables_dir))
+    return f"{base}/models", f"{base}/output"
 
 
 def train_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole training job over a table folder: one row of held-out metrics per model."""
-    models_dir, output_dir = _run_dirs(spark, tables_dir)
+    models_dir, output_dir = run_dirs(spark, tables_dir)
     reviews = read_table(spark, tables_dir, "reviews")
     return run_training(spark, reviews, models_dir, output_dir, data_path=table_path(tables_dir, "reviews"))
 
 
 def ensure_run_model(spark: SparkSession, tables_dir: str, name: str = LOGISTIC):
     """A model of the last complete training run over this folder, running the job if there is none."""
-    models_dir, output_dir = _run_dirs(spark, tables_dir)
+    models_dir, output_dir = run_dirs(spark, tables_dir)
     if read_manifest(spark, output_dir) is None:
         train_sentiment_models(spark, tables_dir)
     return models.load_model(f"{models_dir}/{MODEL_FOLDERS[name]}")

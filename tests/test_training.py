@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from revlens.operators import metrics, models, prepare, reports, sampling
 from revlens.plans import evaluation, profiling, streams, text_features, training
 from revlens.sources.runs import read_run
-from revlens.workspace import job_dir
 
 
 def _auc(df, score="prob_positive", label="label"):
@@ -40,7 +39,7 @@ def test_logistic_beats_the_majority_class(logistic):
 
 
 def test_logistic_model_reloads_with_its_featurizer(spark, sf001, logistic):
-    path = job_dir(spark, sf001, "models", training.MODEL_FOLDERS["logistic_regression"])
+    path = training.model_path(spark, sf001, training.MODEL_FOLDERS["logistic_regression"])
     model = models.load_model(path)
     stage_names = [type(s).__name__ for s in model.stages]
     assert stage_names[:5] == ["Tokenizer", "StopWordsRemover", "HashingTF", "IDFModel", "VectorAssembler"]
@@ -64,7 +63,7 @@ def test_forest_and_its_importances(spark, sf001):
     assert all(a >= b for a, b in zip(imps, imps[1:]))
     assert all(r.feature.startswith("tfidf_hash_") or r.feature in
                ("review_length", "word_count", "helpfulness_ratio", "is_verified") for r in top)
-    path = job_dir(spark, sf001, "models", training.MODEL_FOLDERS["random_forest"])
+    path = training.model_path(spark, sf001, training.MODEL_FOLDERS["random_forest"])
     total = float(models.load_model(path).stages[-1].featureImportances.toArray().sum())
     assert abs(total - 1.0) < 1e-9
 
@@ -115,7 +114,7 @@ def test_training_run_metrics_and_artifacts(spark, sf001, run_metrics):
     assert set(by_model) == {"logistic_regression", "random_forest", "naive_bayes", "rating_prediction"}
     for name in ("logistic_regression", "random_forest", "naive_bayes"):
         assert abs(by_model[name].recall - by_model[name].accuracy) < 1e-12
-    out = job_dir(spark, sf001, "run", "output")
+    out = training.run_dirs(spark, sf001)[1]
     run = read_run(spark, out)
     assert set(run) == {"manifest", "model_comparison", "confusion_matrix", "confusion_matrix_rf",
                         "confusion_matrix_nb", "rf_feature_importance", "lr_predictions_sample"}
