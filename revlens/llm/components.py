@@ -49,3 +49,24 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
                 front = np.flatnonzero(linked[front].any(axis=0) & (roots < 0))
                 roots[front] = i
     return roots
+
+
+def paired_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Index of the first member of each row's component, from linked pairs of ``n`` rows."""
+    roots = np.arange(n)
+    while True:
+        low = np.minimum(roots[left], roots[right])
+        new = roots.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == roots).all():
+            return roots
+        roots = new
+
+
+def merge_blocks(found: DataFrame) -> DataFrame:
+    """(id, component_id, links) from each block's findings: ``id``, its ``root`` there, its ``links`` there."""
+    joined = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    return counts.join(joined, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"), "links")

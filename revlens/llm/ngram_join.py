@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.components import connected_components, local_roots
+from revlens.llm.components import connected_components, local_roots, merge_blocks
 from revlens.llm.storage import materialize, read_documents, text_column
 from revlens.llm.words import combine, mix, shingles
 
@@ -204,9 +204,7 @@ def similar_documents(docs: DataFrame, width: int = 5, num: int = 4, den: int =
     found = materialize(tiles.groupBy("tile", "low", "high").applyInArrow(
         _verify(num, den), "id long, root long, links long"), "links")
 
-    joined = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = alike.join(joined, "id", "left").join(counts, "id", "left").select(
+    named = alike.join(merge_blocks(found), "id", "left").select(
         "left", "right", "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sets.select("doc_id", "n_shingles", "left", "right").join(named, ["left", "right", "n_shingles"], "left").select(
