@@ -34,6 +34,8 @@ from revlens.llm.words import combine, mix, shingles
 
 #: Counters in the frequency table: 2**20 32-bit counts, 4 MB whatever the corpus size.
 COUNTER_BITS = 20
+#: A shingle is rare if its counter holds at most this many occurrences.
+RARE = 2
 #: Documents in one block of a candidate cluster.
 BLOCK = 256
 
@@ -70,9 +72,8 @@ def _frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
         totals[row.part] = np.frombuffer(row.counts, np.int64)
     totals = totals.ravel()
     usual = totals.mean()
-    frequent = totals > usual + 6 * np.sqrt(usual) + 8
-    excess = np.maximum(totals - usual, 1)
-    return np.where(frequent, 1 + np.log2(excess), 0).astype(np.uint8)
+    excess = np.maximum((totals - usual - 6 * np.sqrt(usual)) / 8, 1)
+    return np.where(totals > RARE, 1 + np.log2(excess), 0).astype(np.uint8)
 
 
 def index_keys(tokens: np.ndarray, classes: np.ndarray, num: int, den: int) -> np.ndarray:
