@@ -31,7 +31,7 @@ def run_models(runs: DataFrame) -> DataFrame:
 
 
 def _fmt(x: Column, digits: int) -> Column:
-    return F.format_string(f"%.{digits}f", F.round(x, digits))
+    return F.when(x.isNotNull(), F.format_string(f"%.{digits}f", F.round(x, digits)))
 
 
 # Display name and task of each model, in report order.

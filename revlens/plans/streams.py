@@ -47,10 +47,9 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests scored once each by the training run's logistic model, appended to a results table."""
     out, checkpoint = _dirs(spark, tables_dir, "score_requests")
     model = training.ensure_run_model(spark, tables_dir)
-    requests = jobs.unique_requests(jobs.read_stream(spark, tables_dir, "scoring_requests"))
-    scored = training.score_requests(model, requests)
-    jobs.run_to_end(scored.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+    requests = jobs.read_stream(spark, tables_dir, "scoring_requests")
+    jobs.score_request_stream(requests, lambda rows: training.score_requests(model, rows), out, checkpoint)
+    return jobs.batch_tables(spark, out).drop("request_day")
 
 
 # Expected-result SQL (DuckDB dialect): each stream's final table equals a batch query.

@@ -152,14 +152,16 @@ def ensure_model(spark: SparkSession, path: str, train_fn) -> tuple:
 
 
 def reviews_version(spark: SparkSession, tables_dir: str) -> str:
-    """A short digest of the review table's file list and row count.
+    """A short digest of the review table's files, its row count and the training settings.
 
-    Saved models and runs live under it, so a table rewritten in place gets
-    fresh models instead of ones fitted on its old rows. The row count comes
-    from Parquet footers.
+    Saved models and runs live under it, so a table rewritten in place, or a
+    changed setting, gets fresh models. Path, size and time of each file come
+    with the rows, in one aggregate that reads no column.
     """
-    reviews = read_table(spark, tables_dir, "reviews")
-    stamp = "\n".join(sorted(reviews.inputFiles())) + f"\n{reviews.count()}"
+    files = spark.read.parquet(table_path(tables_dir, "reviews")).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+    row = files.agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    stamp = "\n".join(map(str, (*row, SAMPLE_FRACTION, TRAIN_RATIO, SEED)))
     return hashlib.sha1(stamp.encode("utf-8")).hexdigest()[:10]
 
 
@@ -331,12 +333,13 @@ def run_training(
 
     Each artifact has a fixed name under ``models_dir`` or ``output_dir`` and
     replaces the artifact of that name from an earlier run (nothing else in
-    the folders is touched); the manifest (``model_metadata``) is written
-    last, so it marks a complete run.
+    the folders is touched). The manifest (``model_metadata``) is emptied first
+    and written last, so it marks a complete run even after a stopped rerun.
     Returns one row of held-out metrics per model.
     """
     models_dir = models_dir.rstrip("/")
     output_dir = output_dir.rstrip("/")
+    write_manifest(spark.createDataFrame([], TRAINING_RUN_SCHEMA), f"{output_dir}/model_metadata", replace=True)
     raw_rows = reviews.count()
     sampled = sampling.sample_reviews(prepare.trainable_rows(reviews), fraction, seed)
     # Only the columns the fits, metrics and reports read are kept for the run.

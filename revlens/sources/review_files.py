@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from revlens.schema import DATE_COLUMNS, INT_COLUMNS, REVIEW_COLUMNS, REVIEW_HEADER
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_PATTERN = r"\A-?[0-9]+\z"
+_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_INTEGER = "bad_integer"
@@ -84,7 +84,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     One trailing carriage return is removed first; the cleaned line is ``text``.
     """
-    text = F.regexp_replace(F.col(line_col), r"\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     df = evaluate_once(lines, text=text)
     df = evaluate_once(df, _parts=F.split(F.col("text"), "\t", -1))
     fields = {name: _empty_to_null(F.get(F.col("_parts"), i)) for i, name in enumerate(REVIEW_COLUMNS)}
@@ -285,7 +285,7 @@ def parse_quoted_review_lines(lines: DataFrame, chunk_lines: int = _CHUNK_LINES)
     scan covers. The small quote-state tables are checkpointed, so the session
     needs a checkpoint folder.
     """
-    clean = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r$", "").alias("text"))
+    clean = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("text"))
     first = clean.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
     recs = _records(clean, chunk_lines).join(first, "file_name")
     recs = recs.where((F.col("record_start") != F.col("first_line")) & (F.col("record") != F.lit("")))

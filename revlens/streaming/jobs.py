@@ -126,13 +126,27 @@ def with_percent(acc: DataFrame) -> DataFrame:
 
 # Requests: scored once each, retries dropped.
 
-def unique_requests(requests: DataFrame, max_delay: str = "7 days") -> DataFrame:
-    """Drops retried copies of a request.
-
-    Copies of a request are identical, event time included, so the
-    deduplication key holds the event time and its state expires once the
-    watermark passes; a copy arriving after that is older than the
-    watermark and is dropped as well. ``max_delay`` must exceed the lateness
-    of original requests.
+def score_request_stream(requests: DataFrame, score, out: str, checkpoint: str) -> None:
+    """Scores each request of a stream once, however late it or a retry arrives.
+
+    ``score`` turns a table of requests into a table of scores with their
+    ``request_id`` and ``requested_at``. Each batch drops its own repeats, then the ids
+    that earlier batches have scored. Copies of a request are equal, arrival time included, so
+    results are kept by day and only the batch's days are read. A batch that is
+    replayed after a stop replaces its own folder.
     """
-    return requests.withWatermark("requested_at", max_delay).dropDuplicates(["request_id", "requested_at"])
+    day = F.to_date("requested_at").alias("request_day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["request_id"]).withColumn("request_day", day)
+        try:
+            done = spark.read.parquet(out).where(F.col(SNAPSHOT_COLUMN) != F.lit(batch_id))
+            fresh = fresh.join(done.select("request_id", "request_day"), ["request_id", "request_day"], "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        scores = score(fresh.drop("request_day")).withColumn("request_day", day)
+        scores.write.mode("overwrite").partitionBy("request_day").parquet(f"{out}/{SNAPSHOT_COLUMN}={batch_id}")
+
+    run_to_end(requests.writeStream.foreachBatch(write), checkpoint)

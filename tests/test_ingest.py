@@ -16,3 +16,19 @@ CASES = [
 def test_matches_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_only_one_trailing_return_is_removed_and_numbers_hold_no_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from revlens.schema import REVIEW_COLUMNS
+    from revlens.sources.review_files import classify_lines
+
+    def line(**own):
+        return "\t".join(own.get(x, "2015-01-01" if x == "review_date" else "1") for x in REVIEW_COLUMNS)
+
+    # Deliberately broken lines, made up for this test.
+    lines = [line() + "\r", line() + "\r\r", "\r\r", line(star_rating="5\n")]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    kinds = [x.kind for x in classify_lines(rows).orderBy(F.col("line_no")).collect()]
+    assert kinds == ["record", "rejected", "rejected", "rejected"]

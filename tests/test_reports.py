@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import reports
 from revlens.plans import evaluation, runs
 
 from .oracle import assert_matches
@@ -151,3 +152,11 @@ def test_matrix_cells_sum_to_row_counts(spark, request, which):
     percent = evaluation.confusion_matrix_percent(spark, tables)
     row = F.col("predicted_0") + F.col("predicted_1") + F.coalesce(F.col("predicted_2"), F.lit(0.0))
     assert percent.where((F.abs(row - 100) > 1e-9) & (row != 0)).count() == 0
+
+
+def test_missing_metrics_give_null_strings(spark):
+    fields = "accuracy double, f1 double, auc double, rmse double, mae double, r2 double, precision double, recall double"
+    rows = [("r", "local", "logistic_regression", 0.9, None, None, None, None, None, None, None, 1.0)]
+    models = spark.createDataFrame(rows, f"run_id string, mode string, model string, {fields}, train_time_sec double")
+    found = reports.model_comparison(models).first()
+    assert found.Primary_Metric is None and found.Secondary_Metric is None

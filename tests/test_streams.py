@@ -1,10 +1,12 @@
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.plans import evaluation, ingest, streams
+from revlens.streaming import jobs
 
 from .oracle import assert_matches
 
@@ -59,7 +61,7 @@ def test_stream_over_whole_table(spark, request, which):
 
 
 def test_request_scoring_survives_restarts_and_late_retries(spark, sf001, scratch_dir):
-    os.link(f"{sf001}/reviews.parquet", f"{scratch_dir}/reviews.parquet")
+    shutil.copyfile(f"{sf001}/reviews.parquet", f"{scratch_dir}/reviews.parquet")
     requests = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
     # Split in arrival (table) order, as files would land: a retry can fall in a later file than its original.
     n = requests.count()
@@ -81,6 +83,23 @@ def test_request_scoring_survives_restarts_and_late_retries(spark, sf001, scratc
     assert result.count() == result.select("request_id").distinct().count() == scorable.count()
 
 
+def test_late_requests_and_retries_are_scored_once(spark, scratch_dir):
+    def publish(name, rows):
+        spark.createDataFrame(rows, "request_id long, requested_at string, text string").withColumn(
+            "requested_at", F.to_timestamp("requested_at")).coalesce(1).write.parquet(f"{scratch_dir}/in/{name}")
+
+    def run():
+        stream = spark.readStream.schema("request_id long, requested_at timestamp, text string").parquet(f"{scratch_dir}/in/*")
+        jobs.score_request_stream(stream, lambda x: x.select("request_id", "requested_at"), f"{scratch_dir}/out", f"{scratch_dir}/progress")
+        return sorted(x.request_id for x in spark.read.parquet(f"{scratch_dir}/out").collect())
+
+    # Made-up requests: the second file holds one that is weeks late and two retries.
+    publish("a", [(1, "2026-03-20 10:00:00", "good"), (1, "2026-03-20 10:00:00", "good"), (2, "2026-03-21 10:00:00", "bad")])
+    assert run() == [1, 2]
+    publish("b", [(3, "2026-02-01 10:00:00", "fine"), (1, "2026-03-20 10:00:00", "good"), (3, "2026-02-01 10:00:00", "fine")])
+    assert run() == [1, 2, 3]
+
+
 def test_stream_reads_a_table_folder_of_part_files(spark, sf001, scratch_dir):
     spark.read.parquet(f"{sf001}/reviews.parquet").repartition(3).write.parquet(f"{scratch_dir}/reviews.parquet")
     result = streams.stream_daily_sentiment_counts(spark, scratch_dir)
