@@ -34,7 +34,7 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE_PATTERNS = {
-    "number": r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])",
+    "number": r"(?<![\w+.-])(?<![0-9)][ .-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|[ .][0-9])",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{20,}",
 }
 KINDS = [*BASE_PATTERNS, *LOOSE_PATTERNS]
