@@ -3,8 +3,8 @@
 Sorting all suffixes of a corpus is out of reach, and not needed. In each 200-byte
 window, the position with the smallest hash in its middle part is an anchor, so
 equal windows have equal anchors, at the same distance from their start. Only anchors whose near
-surroundings occur twice are looked at further. For those, the suffixes that start at the anchor and the reversed
-prefixes that end there are sorted; the common lengths of neighbours in the two
+surroundings occur twice are looked at further. Where their wider surroundings differ, the suffixes that start at the
+anchor and the reversed prefixes that end there are sorted; the common lengths of neighbours in the two
 orders say exactly which of the windows around an anchor occur twice.
 
 Suffixes are sorted deep-shallow: multikey quicksort, eight bytes at a time, down to a
@@ -31,6 +31,10 @@ NEAREST, FARTHEST = 20, 159
 AROUND = (20, 40)
 #: Depth that quicksort goes to, and size of a group that it leaves to a blind trie.
 SHALLOW, SMALL = 32, 24
+#: Base of the polynomial hash; odd, so that it has an inverse.
+BASE = 0x9E3779B97F4A7C15
+#: Different surroundings, about, that one task sorts.
+SORTED = 20_000
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -43,11 +47,15 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes of the near surroundings) of a text's anchors."""
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(count, base, np.uint64)]))
+
+
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(positions, hashes of the near surroundings, hashes of all surroundings that a window can reach) of a text's anchors."""
     n = len(text)
     if n < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = mix(np.ndarray(n - 7, "<u8", text, strides=(1,)))
     middle = grams[NEAREST : n - WINDOW + FARTHEST + 1]
     width = FARTHEST - NEAREST + 1
@@ -57,7 +65,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     around = np.zeros(len(at), np.uint64)
     for k in range(-AROUND[0], AROUND[1] - 7, 4):
         around = mix(around * np.uint64(31) + grams[at + k])
-    return at, around.astype(np.int64)
+    # A polynomial over the eight-byte pieces: the difference of two running sums, moved to a common power.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * _powers(BASE, n - 8))])
+    first, last = np.maximum(at - FARTHEST, 0), np.minimum(at + WINDOW - NEAREST, n)
+    reach = ((at - first) * WINDOW + last - at).astype(np.uint64)
+    whole = mix((sums[last - 7] - sums[first]) * _powers(pow(BASE, -1, 2**64), n)[first] + mix(reach))
+    return at, around.astype(np.int64), whole.astype(np.int64)
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -160,26 +173,32 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Matches never cross documents.
-    Null and empty texts keep nothing and lose nothing. Ids must be unique and not null. An empty table gives an empty result.
+    Null and empty texts keep nothing and lose nothing. Ids must be unique; rows without an id are
+    kept whole and match nothing. An empty table gives an empty result.
+
+    Where all anchors with equal near surroundings also agree in the rest, every window around them occurs
+    twice. Only the others are sorted, and of those one anchor for each different surrounding.
     """
-    docs = docs.select("doc_id", "text")
+    nameless = docs.where("doc_id is null").select("doc_id", "text")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(x.as_buffer().to_pybytes()) for x in text_column(batch).cast(pa.binary())]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x, _ in found]).astype(np.int64)
-            places, keys = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places.astype(np.int32)), pa.array(keys)], ["doc_id", "place", "key"])
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x[0]) for x in found]).astype(np.int64)
+            places, keys, wholes = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(places.astype(np.int32)), pa.array(keys), pa.array(wholes)], ["doc_id", "place", "key", "digest"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, places in zip(batch.column(0).to_pylist(), text_column(batch).to_pylist(), batch.column(2).to_pylist()):
+            for text, places in zip(text_column(batch).to_pylist(), batch.column(2).to_pylist()):
                 text = text.encode("utf-8")
-                places = [x["place"] for x in places], [x["key"] for x in places]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * len(places[0]), pa.int64()), pa.array(places[0], pa.int32()), pa.array(places[1], pa.int64()),
-                     pa.array([text[max(0, x - FARTHEST) : x][::-1] for x in places[0]], pa.binary()),
-                     pa.array([text[x : x + WINDOW - NEAREST] for x in places[0]], pa.binary())], ["doc_id", "place", "key", "before", "after"])
+                    [*(pa.array([x[k] for x in places], pa.int64()) for k in ("key", "digest", "copies")),
+                     pa.array([text[max(0, x["place"] - FARTHEST) : x["place"]][::-1] for x in places], pa.binary()),
+                     pa.array([text[x["place"] : x["place"] + WINDOW - NEAREST] for x in places], pa.binary())],
+                    ["key", "digest", "copies", "before", "after"])
 
     def resolve(table: pa.Table) -> pa.Table:
         bits = repeated_windows(table["before"].to_pylist(), table["after"].to_pylist(), table["copies"].to_numpy())
@@ -193,27 +212,39 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer(text.encode("utf-8"), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 for x in found or []:
-                    starts = x["place"] - NEAREST - np.flatnonzero(np.unpackbits(np.frombuffer(x["windows"], np.uint8)))
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + WINDOW, -1)
+                    if x["windows"] is None:
+                        starts = np.array([max(0, x["place"] - FARTHEST), min(x["place"] - NEAREST, len(data) - WINDOW)])
+                        change[starts[0]] += 1
+                        change[starts[1] + WINDOW] -= 1
+                    else:
+                        starts = x["place"] - NEAREST - np.flatnonzero(np.unpackbits(np.frombuffer(x["windows"], np.uint8)))
+                        np.add.at(change, starts, 1)
+                        np.add.at(change, starts + WINDOW, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 rows.append((doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(
                 [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()])], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = materialize(docs.mapInArrow(find, "doc_id long, place int, key long"), "anchors")
-    twice = found.groupBy("key").count().where("count > 1").select("key")
-    places = found.join(twice, "key").groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("places"))
+    found = materialize(docs.mapInArrow(find, "doc_id long, place int, key long, digest long"), "anchors")
+    keys = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("varied"))
+    # Written first, so that the join sees two plain tables and can split a frequent key.
+    keys = materialize(keys.where("n > 1").select("key", "varied"), "repeated-keys")
+    repeated = materialize(found.join(keys, "key"), "repeated-anchors")
+    varied = repeated.where("varied")
+
+    groups = max(1, varied.count() // SORTED)
+    one_each = varied.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
+    places = one_each.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key", "digest", "copies")).alias("places"))
     around = docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        surround, "doc_id long, place int, key long, before binary, after binary")
-    around = materialize(around.withColumn("digest", F.xxhash64("before", "after")), "anchor-surroundings")
-    distinct = around.groupBy("key", "digest", "before", "after").agg(F.count("*").alias("copies"))
-    groups = max(1, around.count() // 20_000)
-    windows = distinct.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("part").applyInArrow(
+        surround, "key long, digest long, copies long, before binary, after binary")
+    windows = around.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("part").applyInArrow(
         resolve, "key long, digest long, windows binary")
-    hits = around.select("doc_id", "place", "key", "digest").join(windows, ["key", "digest"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", "windows")).alias("found"))
-    return docs.join(hits, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+    hits = varied.join(windows, ["key", "digest"]).select("doc_id", "place", "windows").union(
+        repeated.where("not varied").select("doc_id", "place", F.lit(None).cast("binary")))
+    hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("found"))
+    # Both joins deal out the same rows of ``docs`` by id, so the texts are shuffled once.
+    marked = docs.join(hits, "doc_id", "left").select("doc_id", "text", "found")
+    return marked.union(nameless.withColumn("found", F.lit(None))).mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
