@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,11 @@ AROUND = (20, 40)
 SHALLOW, SMALL = 32, 24
 #: Base of the polynomial hash; odd, so that it has an inverse.
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 #: Different surroundings, about, that one task sorts.
 SORTED = 20_000
+#: Texts whose anchors leave a Python worker together.
+TEXTS = 256
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -47,8 +51,21 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(count, base, np.uint64)]))
+    """At least the powers 0 to ``count`` of a number, kept for the next text."""
+    if len(_known_powers.get(base, ())) <= count:
+        size = max(1 << 16, 2 * count)
+        _known_powers[base] = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, base, np.uint64)]))
+    return _known_powers[base]
+
+
+def _by_row(column: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The structs of all lists in a column, and where each row's begin and end."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return column.flatten(), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,10 +83,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(-AROUND[0], AROUND[1] - 7, 4):
         around = mix(around * np.uint64(31) + grams[at + k])
     # A polynomial over the eight-byte pieces: the difference of two running sums, moved to a common power.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * _powers(BASE, n - 8))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * _powers(BASE, n)[: n - 7])])
     first, last = np.maximum(at - FARTHEST, 0), np.minimum(at + WINDOW - NEAREST, n)
     reach = ((at - first) * WINDOW + last - at).astype(np.uint64)
-    whole = mix((sums[last - 7] - sums[first]) * _powers(pow(BASE, -1, 2**64), n)[first] + mix(reach))
+    whole = mix((sums[last - 7] - sums[first]) * _powers(INVERSE, n)[first] + mix(reach))
     return at, around.astype(np.int64), whole.astype(np.int64)
 
 
@@ -192,12 +209,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, places in zip(text_column(batch).to_pylist(), batch.column(2).to_pylist()):
-                text = text.encode("utf-8")
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                items, bounds = _by_row(part.column(2))
+                places = items.field("place").to_pylist()
+                before, after = [], []
+                for text, low, high in zip(text_column(part).cast(pa.binary()).to_pylist(), bounds, bounds[1:]):
+                    before += [text[max(0, x - FARTHEST) : x][::-1] for x in places[low:high]]
+                    after += [text[x : x + WINDOW - NEAREST] for x in places[low:high]]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([x[k] for x in places], pa.int64()) for k in ("key", "digest", "copies")),
-                     pa.array([text[max(0, x["place"] - FARTHEST) : x["place"]][::-1] for x in places], pa.binary()),
-                     pa.array([text[x["place"] : x["place"] + WINDOW - NEAREST] for x in places], pa.binary())],
+                    [items.field("key"), items.field("digest"), items.field("copies"), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
                     ["key", "digest", "copies", "before", "after"])
 
     def resolve(table: pa.Table) -> pa.Table:
@@ -208,20 +229,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch.column(0).to_pylist(), text_column(batch).to_pylist(), batch.column(2).to_pylist()):
-                data = np.frombuffer(text.encode("utf-8"), np.uint8)
+            items, bounds = _by_row(batch.column(2))
+            places = items.field("place").to_numpy(zero_copy_only=False)
+            whole = items.field("windows").is_null().to_numpy(zero_copy_only=False)
+            windows = items.field("windows")
+            for doc_id, text, low, high in zip(batch.column(0).to_pylist(), text_column(batch).cast(pa.binary()).to_pylist(), bounds, bounds[1:]):
+                data = np.frombuffer(text, np.uint8)
+                if low == high:
+                    rows.append((doc_id, text, len(data), 0, 0))
+                    continue
                 change = np.zeros(len(data) + 1, np.int64)
-                for x in found or []:
-                    if x["windows"] is None:
-                        starts = np.array([max(0, x["place"] - FARTHEST), min(x["place"] - NEAREST, len(data) - WINDOW)])
-                        change[starts[0]] += 1
-                        change[starts[1] + WINDOW] -= 1
-                    else:
-                        starts = x["place"] - NEAREST - np.flatnonzero(np.unpackbits(np.frombuffer(x["windows"], np.uint8)))
-                        np.add.at(change, starts, 1)
-                        np.add.at(change, starts + WINDOW, -1)
+                at = places[low:high][whole[low:high]]
+                np.add.at(change, np.maximum(at - FARTHEST, 0), 1)
+                np.add.at(change, np.minimum(at - NEAREST + WINDOW, len(data)), -1)
+                for k in np.flatnonzero(~whole[low:high]) + low:
+                    starts = places[k] - NEAREST - np.flatnonzero(np.unpackbits(np.frombuffer(windows[k].as_buffer(), np.uint8)))
+                    change[starts] += 1
+                    change[starts + WINDOW] -= 1
                 gone = np.cumsum(change)[:-1] > 0
-                rows.append((doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
+                rows.append((doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] > gone[:-1]).sum())))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(
                 [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()])], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 

@@ -101,6 +101,12 @@ def test_repeated_passages(docs, none):
     assert repeated_text.without_repeats(none).count() == 0
 
 
+def test_repeated_passages_in_texts_without_an_id_stay(spark):
+    rows = spark.createDataFrame([(1, prose(1)), (None, prose(1)), (None, None)], "doc_id long, text string")
+    found = sorted((x.doc_id or 0, x.n_bytes, x.n_removed) for x in repeated_text.without_repeats(rows).collect())
+    assert found == [(0, 0, 0), (0, len(prose(1)), 0), (1, len(prose(1)), 0)]
+
+
 def test_deep_shallow_order():
     pick = random.Random(3)
     rows = [bytes(pick.choice(b"ab") for _ in range(pick.randrange(70))) for _ in range(400)] + [b"a" * 60] * 40 + [b"a" * 61, b""]
