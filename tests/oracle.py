@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["reviews", "review_lines", "training_runs", "test_predictions", "scoring_requests"]
+TABLES = ["reviews", "review_lines", "training_runs", "test_predictions", "scoring_requests", "review_arrivals"]
 
 
 def duck(tables_dir: str, sql: str):
