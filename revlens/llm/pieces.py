@@ -115,6 +115,11 @@ class PieceEncoder:
         self.known.update((x, b"".join(map(self.words.__getitem__, own))) for x, own in words.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.int32) for x in cut]
 
+    def forget(self) -> None:
+        """Free the words seen; what is known about pairs of pieces stays."""
+        self.known.clear()
+        self.words.clear()
+
     @staticmethod
     def _chunks(text: str) -> list[str]:
         """Parts of a text that can be encoded apart: those after a single space or a line break.
@@ -146,7 +151,7 @@ _encoders: dict[str, PieceEncoder] = {}
 
 
 def encoder(model: str) -> PieceEncoder:
-    """One encoder per Python worker, with the words it has seen."""
+    """One encoder per Python worker, which outlives its tasks."""
     if model not in _encoders:
         _encoders[model] = PieceEncoder(model)
     return _encoders[model]
@@ -172,6 +177,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+        # Most distinct words are rare, so the next task gains little from them and needs the memory.
+        own.forget()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
