@@ -12,7 +12,9 @@ threshold. The join never compares documents that cannot link:
    shingles has nothing between them in either set. Frequent shingles are
    therefore indexed as combinations of two neighbours, which are far more
    selective, and one per position rather than all pairs.
-3. Documents that share a key fall into the same candidate cluster. Clusters are
+3. Documents that share a key fall into the same candidate cluster. Keys go through
+   one shuffle; each task first joins the documents that it sees share keys, so a key
+   that a large group of near copies holds reaches no task as one large group. Clusters are
    cut into blocks, and each pair of blocks is verified exactly, by counting
    common shingles. A task returns one row per document, never pairs.
 
@@ -27,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revlens.llm.components import connected_components, local_roots, merge_blocks
 from revlens.llm.storage import materialize, read_documents, text_column
@@ -38,6 +41,8 @@ COUNTER_BITS = 20
 RARE = 2
 #: Documents in one block of a candidate cluster.
 BLOCK = 256
+#: Keys that a task gathers before it sends them on, to join copies early.
+HELD_KEYS = 1 << 21
 
 _U = np.uint64
 
@@ -88,27 +93,66 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray, num: int, den: int) -> n
     return np.concatenate([single, combine(mix(common), 2)]).astype(np.int64)
 
 
-def _sets(docs: DataFrame, width: int, classes, num: int, den: int) -> DataFrame:
-    """One row per document: set size, two digests of its set, index keys."""
+def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """One row per document: set size and two digests of its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
         for batch in batches:
-            sizes, left, right, keys = [], [], [], []
+            sizes, left, right = [], [], []
             for found in shingles(text_column(batch), width):
                 tokens = np.unique(found)
                 sizes.append(len(tokens))
                 left.append(int(np.sum(mix(tokens), dtype=_U).astype(np.int64)))
                 right.append(int(np.sum(mix(tokens ^ _U(0xA5A5A5A5A5A5A5A5)), dtype=_U).astype(np.int64)))
-                keys.append(index_keys(tokens, table, num, den) if len(tokens) else np.zeros(0, np.int64))
-            ends = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()), pa.array(right, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                ["doc_id", "n_shingles", "left", "right", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
+                ["doc_id", "n_shingles", "left", "right"])
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, left long, right long")
+
+
+def thin_postings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same connections between documents with fewer (key, document) rows.
+
+    The first document of a key stays under it. Every other one is tied to that
+    first document once, under a key of their own, however many keys they share.
+    """
+    order = np.argsort(keys, kind="stable")
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = np.diff(keys[order]) != 0
+    pivots = np.empty_like(owners)
+    pivots[order] = owners[order][np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    kept = np.zeros(len(keys), bool)
+    kept[order[fresh]] = True
+    tied = np.unique(np.stack([pivots, owners], axis=1)[pivots != owners], axis=0)
+    heads = np.unique(tied[:, 0])
+    ties = mix(np.concatenate([tied[:, 0], heads]).astype(_U) ^ _U(0x5BD1E9955BD1E995)).astype(np.int64)
+    return np.concatenate([keys[kept], ties]), np.concatenate([owners[kept], tied[:, 1], heads])
+
+
+def _postings(docs: DataFrame, width: int, classes, num: int, den: int) -> DataFrame:
+    """(key, id) rows whose shared keys connect all documents that may link."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = classes.value
+
+        def thinned(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+            rows = thin_postings(np.concatenate(keys), np.repeat(np.array(ids, np.int64), [len(x) for x in keys]))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["key", "id"])
+
+        keys, ids, held = [], [], 0
+        for batch in batches:
+            for doc_id, found in zip(batch.column(0).to_pylist(), shingles(text_column(batch), width)):
+                keys.append(index_keys(np.unique(found), table, num, den))
+                ids.append(doc_id)
+                held += len(keys[-1])
+                if held >= HELD_KEYS:
+                    yield thinned(keys, ids)
+                    keys, ids, held = [], [], 0
+        if keys:
+            yield thinned(keys, ids)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, left long, right long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(post, "key long, id long")
 
 
 def _verify(num: int, den: int):
@@ -174,14 +218,14 @@ def similar_documents(docs: DataFrame, width: int = 5, num: int = 4, den: int =
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(_frequency_classes(docs, width))
-    sets = materialize(_sets(docs, width, classes, num, den), "shingle-sets")
+    sets = materialize(_sets(docs, width), "shingle-sets")
     alike = sets.where("n_shingles > 0").groupBy("left", "right", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     alike = materialize(alike, "distinct-sets")
 
-    posted = alike.select("id", F.explode(F.array_distinct("keys")).alias("key"))
-    pivots = posted.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    near = posted.join(pivots, "key").where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    different = docs.join(alike.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    pivot = F.min("id").over(Window.partitionBy("key"))
+    near = _postings(different, width, classes, num, den).select(F.col("id").alias("a"), pivot.alias("b")).where("a != b").distinct()
     clusters = materialize(connected_components(near), "clusters")
 
     sizes = clusters.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -61,6 +61,20 @@ def test_similar_documents(docs, none, width, num, den):
     assert ngram_join.similar_documents(none).count() == 0
 
 
+def test_thinned_postings_connect_the_same_documents():
+    pick = np.random.default_rng(1)
+    for size, keys in ((0, 1), (1, 1), (300, 250), (300, 40)):
+        rows = pick.integers(0, keys, size), pick.integers(1, 60, size)
+        thin = ngram_join.thin_postings(*rows)
+        found = []
+        for key, ids in (rows, thin):
+            links = [(a, b) for k in np.unique(key) for a, b in zip(ids[key == k], ids[key == k][1:])]
+            found.append(components(range(1, 60), links))
+        assert found[0] == found[1]
+    copies = ngram_join.thin_postings(np.tile(np.arange(100), 50), np.repeat(np.arange(50), 100))
+    assert len(copies[0]) == 100 + 50
+
+
 def test_repeated_lines_go_and_come_back(spark, docs, none):
     def kept(rows, index=None):
         return {x.doc_id: x.text for x in line_dedup.without_repeated_lines(rows, index).collect()}
