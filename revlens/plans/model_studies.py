@@ -1,22 +1,25 @@
-"""Studies of the trained models: a run's own report, class balancing and ageing."""
+"""Studies of the trained models: a run's own report, class balancing, ageing and regularisation."""
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revlens.operators import metrics, models
+from revlens.operators import features, metrics, models, sampling
 from revlens.plans import training
-from revlens.schema import FOREST, LOGISTIC, NAIVE_BAYES, TRAIN_RATIO
+from revlens.schema import FOREST, LOGISTIC, NAIVE_BAYES, SEED, TRAIN_RATIO
 from revlens.sources.runs import read_run
 from revlens.sources.sinks import write_report
 from revlens.sources.tables import read_table
 
 METRICS = ["auc", "accuracy", "f1", "precision", "recall", "rmse", "mae", "r2"]
 CONFUSION_TABLES = {LOGISTIC: "confusion_matrix", FOREST: "confusion_matrix_rf", NAIVE_BAYES: "confusion_matrix_nb"}
+#: Regularisation strengths that tuning compares, and its cross-validation folds.
+STRENGTHS, FOLDS = [0.001, 0.01, 0.1, 1.0], 3
 
 
 def _named_values(values: dict[str, Column]) -> Column:
@@ -95,3 +98,52 @@ def evaluate_on_later_reviews(spark: SparkSession, tables_dir: str) -> DataFrame
         *_label_counts(), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
     areas = metrics.roc_auc(scored, ["review_month"]).select("review_month", "auc")
     return counts.join(areas, "review_month", "left").select("review_month", "positives", "negatives", "auc", "accuracy")
+
+
+def cross_validate(train: DataFrame, strengths: list[float], folds: int = FOLDS) -> dict[float, float]:
+    """Mean left-out ROC area of each regularisation strength.
+
+    Rows of one review share a fold. Everything fitted, term weights included,
+    sees only the other folds.
+    """
+    fold = F.pmod(F.xxhash64("review_id"), F.lit(folds))
+    areas: dict[float, list[float]] = {x: [] for x in strengths}
+    for k in range(folds):
+        own = train.where(fold != k)
+        featurizer = features.fit_featurizer(own)
+        data = training.featurize_binary(own, featurizer)
+        left_out = featurizer.transform(train.where(fold == k)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scored = [models.fit_logistic(data, reg=x).transform(left_out).select(
+                F.lit(x).alias("reg_param"), "label", models.positive_probability().alias("score")) for x in strengths]
+            for row in metrics.roc_auc(reduce(DataFrame.unionByName, scored), ["reg_param"]).where("auc is not null").collect():
+                areas[row.reg_param].append(row.auc)
+        finally:
+            data.unpersist()
+            left_out.unpersist()
+    return {x: sum(found) / len(found) for x, found in areas.items() if found}
+
+
+def tune_logistic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated regularisation strengths; the winner is refitted, saved and tested on held-out reviews."""
+    rows = training.binary_rows(read_table(spark, tables_dir, "reviews"))
+    train, test = sampling.split_train_test(rows, TRAIN_RATIO, SEED)
+    means = cross_validate(train, STRENGTHS)
+    best = max(STRENGTHS, key=lambda x: means.get(x, -1.0))
+
+    def fit():
+        featurizer = features.fit_featurizer(train)
+        data = training.featurize_binary(train, featurizer)
+        try:
+            fitted, n = models.fit_logistic(data, reg=best), data.count()
+        finally:
+            data.unpersist()
+        return models.combine(featurizer, fitted), None, n, None
+
+    path = training.model_path(spark, tables_dir, f"{training.MODEL_FOLDERS[LOGISTIC]}_tuned_{best}")
+    model, _ = training.ensure_model(spark, path, fit)
+    scored = model.transform(test).select("label", models.positive_probability().alias("score"))
+    area = metrics.roc_auc(scored, []).first()
+    return spark.createDataFrame(
+        [(x, means.get(x), x == best, area.auc if area and x == best else None) for x in STRENGTHS],
+        "reg_param double, mean_auc double, chosen boolean, test_auc double")

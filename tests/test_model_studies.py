@@ -41,3 +41,11 @@ def test_later_months_are_scored(spark, sf001):
     known = [(x.auc, n) for x, n in zip(rows, sizes) if x.auc is not None]
     assert len({x.review_month for x in rows}) == len(rows) and all(x.review_month.day == 1 for x in rows)
     assert sum(a * n for a, n in known) / sum(n for _, n in known) >= 0.8
+
+
+def test_tuning_chooses_the_best_strength(spark, sf001):
+    rows = model_studies.tune_logistic_sentiment(spark, sf001).collect()
+    chosen, = [x for x in rows if x.chosen]
+    assert len(rows) == 4 and chosen.mean_auc == max(x.mean_auc for x in rows)
+    assert chosen.test_auc >= 0.85 and abs(chosen.test_auc - chosen.mean_auc) <= 0.1
+    assert all(x.test_auc is None for x in rows if not x.chosen)
