@@ -1,11 +1,12 @@
 """Finds test items of a benchmark inside training documents, edited copies included.
 
-1. Every run of ``SEED_WORDS`` words of an item is a seed. One pass counts in how
-   many documents each seed occurs; an item keeps the seeds that are rare by its
-   own measure, so an item that leaked everywhere is still found.
-2. A second pass looks up the seeds in all texts. Around each hit, the passage is
-   aligned with the item word by word (Smith-Waterman), which tolerates replaced,
-   missing and added words.
+1. Every run of ``SEED_WORDS`` words of an item is a seed and is looked up in all
+   texts. None is left out for being frequent: copies of an item make its seeds
+   frequent themselves, and an edited copy may have kept only common ones.
+2. A common seed hits many unrelated texts. Such a place is passed over when too few
+   words of the item lie around it for a copy's score.
+3. Elsewhere, the passage is aligned with the item word by word (Smith-Waterman),
+   which tolerates replaced, missing and added words.
 
 Benchmarks are small beside a corpus. Their items travel to the executors in
 blocks of at most ``BLOCK_CHARS`` characters; a larger benchmark takes more passes.
@@ -26,17 +27,27 @@ from revlens.llm.words import combine, hashed_words, slices
 from revlens.sources.tables import table_path
 
 SEED_WORDS = 3
-#: Seeds of an item in more documents than this many times the item's median are left out.
-RARE = 4
 BLOCK_CHARS = 8_000_000
+#: Seed hits, and item words around them, are looked at in parts of about this many, to bound memory.
+PART = 1 << 20
 #: Alignment scores: a common word, a replaced word, a missing or added word.
 MATCH, REPLACE, GAP = 2, -1, -1
 #: Least score of a copy, as a share of the score of an exact one.
 THRESHOLD = 0.5
 
 
+def _parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """Positions of ``sizes`` in runs that add up to about ``PART`` each."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // PART)) + 1) if len(sizes) else []
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``first[0]``, ``first[0] + 1`` and so on for ``sizes[0]`` numbers, then the same from ``first[1]``."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 class Items:
-    """Word hashes of one block of test items, and a sorted table of their seeds."""
+    """Word hashes of one block of test items, and sorted tables of their seeds and words."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, self.words = ids, []
@@ -47,23 +58,13 @@ class Items:
         self.item = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
         self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in runs)])
         self.seeds, self.seed = np.unique(np.concatenate([np.zeros(0, np.uint64), *runs]), return_inverse=True)
-        self._bits()
-
-    def _bits(self) -> None:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.seeds >> np.uint64(44)).astype(np.int64)] = True
         self.order = np.argsort(self.seed, kind="stable")
         self.first = np.searchsorted(self.seed[self.order], np.arange(len(self.seeds) + 1))
-
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Drop an item's seeds that are frequent beside its other ones."""
-        count = documents[self.seed]
-        usual = np.array([np.median(count[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.ids))])
-        kept = count <= RARE * np.maximum(usual[self.item], 1)
-        self.item, self.place = self.item[kept], self.place[kept]
-        used, self.seed = np.unique(self.seed[kept], return_inverse=True)
-        self.seeds = self.seeds[used]
-        self._bits()
+        self.sizes = np.array([len(x) for x in self.words], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.vocabulary, self.word = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]), return_inverse=True)
 
     def hits(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word positions, seeds) of the seeds in a run of texts."""
@@ -78,6 +79,37 @@ class Items:
             found.append((at[same], seed[same]))
         return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Sorted rows (text, item, start) of the places in a run of texts where a copy may lie."""
+        at, seed = self.hits(words, first)
+        found = [np.zeros((0, 3), np.int64)]
+        if not len(at):
+            return found[0]
+        known = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        where = np.flatnonzero(self.vocabulary[known] == words)
+        span = len(words) + 1
+        places = np.append(np.sort(known[where] * span + where), len(self.vocabulary) * span)
+        many = self.first[seed + 1] - self.first[seed]
+        for part in _parts(many):
+            k = self.order[_ranges(self.first[seed[part]], many[part])]
+            hit = np.repeat(at[part], many[part])
+            rows = np.unique(np.stack([np.searchsorted(first, hit, "right") - 1, self.item[k], hit - self.place[k]], 1), axis=0)
+            for some in _parts(self.sizes[rows[:, 1]]):
+                text, item, start = rows[some].T
+                sizes = self.sizes[item]
+                low, high = window(start, sizes, first[text], first[text + 1])
+                word = self.word[_ranges(self.begins[item], sizes)] * span
+                near = places[np.searchsorted(places, word + np.repeat(low, sizes))] < word + np.repeat(high, sizes)
+                shared = np.add.reduceat(near, np.cumsum(sizes) - sizes, dtype=np.int64)
+                found.append(rows[some][MATCH * shared >= THRESHOLD * MATCH * sizes])
+        return np.unique(np.concatenate(found), axis=0)
+
+
+def window(start, size, low, high):
+    """First and end word of the passage that is compared with an item of ``size`` words which may start at ``start``."""
+    reach = size // 2 + 2
+    return np.maximum(low, start - reach), np.minimum(high, start + size + 2 * reach)
+
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment score, and the end of the aligned part of ``passage``."""
@@ -93,59 +125,31 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _copies(items: Items, at: np.ndarray, seed: np.ndarray, words: np.ndarray, low: int, high: int) -> Iterator[tuple]:
-    """(item id, score, first word, end word) of the copies in one document, words ``low`` to ``high``."""
-    pairs = [(items.item[k], p - items.place[k]) for p, s in zip(at, seed) for k in items.order[items.first[s] : items.first[s + 1]]]
-    done: dict[int, int] = {}
-    for item, start in sorted(pairs):
-        own = items.words[item]
-        reach = len(own) // 2 + 2
-        if start < done.get(item, -1):
+def _copies(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+    """(text, item id, score, first word, end word) of the copies in a run of texts."""
+    done: dict[tuple[int, int], int] = {}
+    for text, item, start in items.candidates(words, first).tolist():
+        if start < done.get((text, item), -1):
             continue
-        a, b = max(low, start - reach), min(high, start + len(own) + 2 * reach)
+        own, low = items.words[item], int(first[text])
+        a, b = map(int, window(start, len(own), low, first[text + 1]))
         passage, full = words[a:b], MATCH * len(own)
-        if MATCH * np.isin(own, passage).sum() < THRESHOLD * full:
-            continue
         score, end = align(own, passage)
         if score >= THRESHOLD * full:
             begin = end - align(own[::-1], passage[:end][::-1])[1]
-            done[item] = a + end
-            yield items.ids[item], score / full, a + begin - low, a + end - low
+            done[text, item] = a + end
+            yield text, items.ids[item], score / full, a + begin - low, a + end - low
 
 
 def _search(docs: DataFrame, items: Items) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = shared.value, np.zeros(len(shared.value.seeds), np.int64)
-        for batch in batches:
-            for _, data, offsets in slices(text_column(batch)):
-                words, first, _, _ = hashed_words(data, offsets, punctuation=False)
-                at, seed = items.hits(words, first)
-                both = np.unique(np.searchsorted(first, at, "right") * len(total) + seed)
-                total += np.bincount(both % max(1, len(total)), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["seed", "n"])
-
-    documents = np.zeros(len(items.seeds), np.int64)
-    for row in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        documents[row.seed] = row.n
-    items.keep_rare(documents)
-    rare = context.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = rare.value
         for batch in batches:
             rows = []
             for row, data, offsets in slices(text_column(batch)):
                 words, first, _, _ = hashed_words(data, offsets, punctuation=False)
-                at, seed = items.hits(words, first)
-                doc = np.searchsorted(first, at, "right") - 1
-                order = np.argsort(doc, kind="stable")
-                for own in np.split(order, np.flatnonzero(np.diff(doc[order])) + 1):
-                    if len(own):
-                        d = int(doc[own[0]])
-                        rows += [(batch.column(0)[row + d].as_py(), *x) for x in _copies(items, at[own], seed[own], words, first[d], first[d + 1])]
+                rows += [(batch.column(0)[row + text].as_py(), *x) for text, *x in _copies(shared.value, words, first)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in rows], kind) for k, kind in enumerate([pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()])],
                 ["doc_id", "item_id", "score", "start_word", "end_word"])

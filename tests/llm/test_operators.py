@@ -190,6 +190,16 @@ def test_leaked_items_are_found_after_edits(spark, docs, none):
     assert decontamination.leaked_items(none, items).count() == decontamination.leaked_items(table, items.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = " ".join("other" if k % 5 == 4 else x for k, x in enumerate(item))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for exact, copies in ((0, 1), (0, 60), (5, 60)):
+        rows = [(k, f"{prose(k)} {' '.join(item) if k < exact else edited} {prose(k + 100)}") for k in range(exact + copies)]
+        found = decontamination.leaked_items(spark.createDataFrame([*rows, (999, prose(999))], "doc_id long, text string"), items).collect()
+        assert sorted((x.doc_id, x.start_word) for x in found) == [(k, 60) for k, _ in rows]
+
+
 def test_personal_data(spark, none):
     # Made-up addresses and numbers.
     rows = [(1, "é write to ann.b@mail.example.com, 10.0.0.256 or 10.0.0.25 now"), (2, "card 4111 1111 1111 1111, 4111 1111 1111 1112; +1 (555) 010-9999"),
