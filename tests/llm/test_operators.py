@@ -224,3 +224,31 @@ def test_article_text(spark):
     found = {x.page_id: x.text for x in page_text.extract_articles(table).collect()}
     assert found == {1: "One & two\nFirst bold line\nSecond", 2: "Other", 3: "No article element", 4: "", 5: "", 6: ""}
     assert page_text.extract_articles(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_slots_tell_the_article_from_parts_without_telling_names(spark, element):
+    def page(k):
+        def some(n, size=12):
+            return prose(1000 * k + n, size)
+
+        parts = [some(x, 40) for x in range(2 + k % 3)]
+        voices = "".join(f'<div class="voice"><b>{some(50 + x, 1)}</b><p>{some(60 + x)}</p></div>' for x in range(k % 4))
+        more = "".join(f'<li><a href="/{x}">{some(70 + x, 4)}</a></li>' for x in range(3))
+        season = "<div class='season'>Closed in May</div>" if k % 2 else ""
+        html = (f'<html><body><div class="top"><a href="/">Home</a></div><{element} class="core" id="n{k}"><h1>{some(80, 5)}</h1><div class="hint">Read with care</div>{season}'
+                f'<p>{"<p>".join(parts)}</p><div class="market share">{some(90, 20)}</div><ul class="more">{more}</ul><div class="voices">{voices}</div></{element}>'
+                f'<div class="side">{some(95, 9)}</div></body></html>')
+        return html, "\n".join([some(80, 5), *parts, some(90, 20)])
+
+    pages = [page(k) for k in range(24)]
+    table = spark.createDataFrame([(k, "http://a.example.com/x", x) for k, (x, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {x.page_id: x.text for x in page_text.extract_articles(table).collect()} == {k: x for k, (_, x) in enumerate(pages)}
+
+
+def test_tags_in_different_slots_form_nested_classes():
+    roles = {}
+    pages = [page_text.Page(page_text.tokens("<div><ul>" + "<li><p>a</p></li>" * (k + 1) + "</ul></div><div>" + "<p>b</p>" * 2 + "</div>"), set(), roles) for k in range(4)]
+    classes = page_text.template(pages, roles)
+    names = {role: tag for page in pages for role, tag in zip(page.roles, page.tags)}
+    assert sorted([names[x] for x in own] for own in classes) == [["div", "/div"], ["li", "p", "/p", "/li"], ["p", "/p"], ["ul", "/ul"]]
