@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm.storage import read_documents, text_column
 
@@ -184,18 +186,28 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and ``text`` of every row of ids; null and empty ids give an empty text."""
+    """``doc_id``, ``ids`` and their ``text`` for every row of ids; null and empty ids give an empty text."""
     name = _everywhere(encoded.sparkSession, model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(SparkFiles.get(name))
         for batch in batches:
-            ids = [np.array(x or [], np.int64) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own.decode(ids), pa.string())], ["doc_id", "text"])
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                ids = part.column(1)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+                texts = own.decode(np.split(ids.flatten().to_numpy(zero_copy_only=False), ends[1:-1]))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, with the vocabulary in the folder that TOKENIZER_DIR names."""
-    return encode_documents(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Piece ids of every document, with the vocabulary in the folder that TOKENIZER_DIR names.
+
+    ``decoded_md5`` is the digest of the text that the ids give back; it equals the
+    digest of the document's text, or of an empty one where that is null.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_documents(encode_documents(read_documents(spark, tables_dir), model), model)
+    return decoded.select("doc_id", "ids", F.md5("text").alias("decoded_md5"))

@@ -1,5 +1,6 @@
 """Each text operator against a plain version, on small made-up rows with odd ones among them."""
 
+import hashlib
 import os
 import random
 import re
@@ -153,6 +154,12 @@ def test_pieces_equal_the_library_and_decode(docs, none):
     assert pieces.encode_documents(none, model).count() == 0
 
 
+def test_pieces_of_every_document_give_its_text_back(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {x.doc_id: x.decoded_md5 for x in pieces.document_pieces(spark, scratch_dir).collect()}
+    assert found == {i: hashlib.md5((t or "").encode()).hexdigest() for i, t in texts().items()}
+
+
 def test_token_files_round_trip(spark, docs, none, scratch_dir):
     from tokenizers import Tokenizer
 
