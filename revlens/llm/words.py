@@ -32,7 +32,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 #: For matching across edits, ASCII punctuation and control characters separate words too.
 _PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
-_CODES = mix((np.arange(1, 257, dtype=_U)) * _U(_ODD))
+_EXACT_CODES = mix((np.arange(1, 257, dtype=_U)) * _U(_ODD))
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
@@ -64,11 +65,12 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def hashed_words(
-    data: np.ndarray, offsets: np.ndarray, punctuation: bool = True
+    data: np.ndarray, offsets: np.ndarray, punctuation: bool = True, fold: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash of each word, index of each text's first word, word starts, word ends).
 
     Without ``punctuation``, words are runs of letters, digits and non-ASCII characters.
+    Without ``fold``, A-Z and a-z differ.
     """
     n = len(data)
     if not n:
@@ -85,7 +87,7 @@ def hashed_words(
     after[edges[edges > 0] - 1] = True
     starts, ends = np.flatnonzero(inner & before), np.flatnonzero(inner & after) + 1
     sums = np.zeros(n + 1, _U)
-    np.cumsum(_CODES[data] * up[:n], out=sums[1:])
+    np.cumsum((_CODES if fold else _EXACT_CODES)[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
@@ -108,6 +110,20 @@ def combine(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def hashed_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of words, from ``starts`` up to but without ``ends``."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, _U)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U))
+
+
+def spread_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of each pair, one run after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
+
+
 def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Shingle hashes of each text in order, repeats included.
 
