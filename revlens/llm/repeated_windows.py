@@ -179,9 +179,9 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for start, _, _, hashes, first, _, _ in _word_slices(text_column(batch)):
                 owner, places, windows, anchor, piece = pieces(hashes, first)
-                keys = batch.take(pa.array(owner + start))
+                keys = pa.array(owner + start)
                 yield pa.RecordBatch.from_arrays(
-                    [keys.column(0), keys.column(2), pa.array((places - first[owner]).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(piece)],
+                    [batch.column(0).take(keys), batch.column(2).take(keys), pa.array((places - first[owner]).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(piece)],
                     ["doc_id", "row", "place", "windows", "anchor", "piece"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +196,10 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
                 sizes = np.where(single[rows], 1, windows[rows]) + WINDOW - 1
                 begin = first[np.repeat(np.arange(len(part)), asked)][rows] + places[rows] + skipped
                 own = hashed_spans(hashes, begin, begin + sizes).view(np.int64)
-                keys = part.take(pa.array(np.repeat(np.arange(len(part)), asked)[rows]))
+                keys = pa.array(np.repeat(np.arange(len(part)), asked)[rows])
                 dealt = np.where(single[rows], own, items.field("anchor").to_numpy()[rows])
                 yield pa.RecordBatch.from_arrays(
-                    [keys.column(0), keys.column(2), pa.array((places[rows] + skipped).astype(np.int32)), pa.array(skipped.astype(np.int32)), pa.array(dealt),
+                    [part.column(0).take(keys), part.column(2).take(keys), pa.array((places[rows] + skipped).astype(np.int32)), pa.array(skipped.astype(np.int32)), pa.array(dealt),
                      items.field("piece").take(pa.array(rows)), pa.array(own), _packed(hashes[spread_ranges(begin, sizes)], sizes)],
                     ["doc_id", "row", "place", "skipped", "dealt", "piece", "part", "words"])
 
