@@ -242,7 +242,8 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
     repeated = materialize(found.join(anchors, "anchor"), "repeated-pieces")
     different = materialize(
         repeated.groupBy("anchor", "piece", "windows").agg(F.min(F.struct("doc_id", "row", "place")).alias("first")), "different-pieces")
-    frequent = different.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor", F.lit(True).alias("single"))
+    frequent = materialize(
+        different.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor", F.lit(True).alias("single")), "frequent-anchors")
     asked = different.join(frequent, "anchor", "left").groupBy("first.row").agg(
         F.collect_list(F.struct("first.place", "windows", "anchor", "piece", F.coalesce("single", F.lit(False)).alias("single"))).alias("asked"))
     parts = materialize(named.dropDuplicates(["row"]).join(asked, "row").select("doc_id", "text", "row", "asked").mapInArrow(
