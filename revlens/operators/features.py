@@ -5,7 +5,7 @@ with each model, so training and scoring share one definition. Slots
 0..num_features-1 hold TF-IDF weights of hashed terms; the next four hold
 the numeric features of ``revlens.schema.NUMERIC_FEATURES``, unscaled.
 
-Vectors are inspected as (slot, value) rows through their JSON form, which
+Vectors are inspected as (slot, value) rows of their stored form, which
 keeps sparse vectors sparse and never expands them to full width.
 """
 
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from revlens.schema import NUM_TEXT_FEATURES, NUMERIC_FEATURES
 
-_VECTOR_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def english_stop_words() -> list[str]:
     """MLlib's default English stop-word list (181 words, including not, no and don't)."""
@@ -84,20 +82,16 @@ def term_pipeline(text_col: str = "review_body", num_features: int = NUM_TEXT_FE
 
 
 def vector_entries(vector: str | Column) -> Column:
-    """Array of (slot, value) structs of an ML vector, sparse or dense, without expanding sparse ones."""
-    v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_JSON)["v"]
-    values = parsed["values"]
-    dense_slots = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(
-        F.array().cast("array<int>")
-    )
-    slots = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(dense_slots)
-    return F.arrays_zip(slots.alias("slot"), values.alias("value"))
+    """Array of the (slot, value) pairs of an ML vector that are not 0, ascending, without expanding sparse ones."""
+    v = F.unwrap_udt(vector)
+    dense = F.transform(v["values"], lambda x, i: F.struct(i.alias("slot"), x.alias("value")))
+    sparse = F.arrays_zip(v["indices"].alias("slot"), v["values"].alias("value"))
+    return F.filter(F.when(v["type"] == 1, dense).otherwise(sparse), lambda x: x["value"] != 0)
 
 
 def explode_vector(df: DataFrame, keys: list[str], vector: str) -> DataFrame:
     """One (keys, slot, value) row per non-zero vector entry."""
-    return df.select(*keys, F.inline(vector_entries(vector))).where(F.col("value") != 0.0)
+    return df.select(*keys, F.inline(vector_entries(vector)))
 
 
 def idf_table(spark: SparkSession, model) -> DataFrame:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Score buckets used to spread the running counts of an ROC curve over tasks.
-ROC_BUCKETS = 1024
+# Score buckets used to spread the running counts of an ROC curve over tasks: so many runs of so many.
+ROC_RUNS = 32
 
 
 def _cols(keys: list[str]) -> list[Column]:
@@ -36,9 +36,24 @@ def _score_points(scored: DataFrame, keys: list[str], label: str, score: str, we
     )
 
 
-def _bucketed(points: DataFrame, buckets: int) -> DataFrame:
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    return points.withColumn("bucket", b)
+def _bucketed(points: DataFrame, keys: list[str], runs: int) -> DataFrame:
+    """Adds ``bucket``, in score order, with about equally many distinct scores of a group in each.
+
+    The edges are quantiles from one mergeable sketch per group, so scores that crowd in one place still
+    spread over all ``runs`` squared buckets. A score finds its run among every ``runs``-th edge first, then its place in it.
+    """
+    many = runs * runs
+    marks = [i / many for i in range(1, many)]
+    edges = points.groupBy(*_cols(keys)).agg(F.percentile_approx("score", marks).alias("_edges"))
+    edges = edges.withColumn("_firsts", F.transform(F.sequence(F.lit(1), F.lit(runs - 1)), lambda i: F.element_at("_edges", i * runs)))
+    placed = points.join(edges, keys) if keys else points.join(edges)
+
+    def below(column: Column) -> Column:
+        return F.size(F.filter(column, lambda x: x <= F.col("score")))
+
+    placed = placed.withColumn("_run", below(F.col("_firsts")))
+    inside = below(F.slice("_edges", F.col("_run") * runs + 1, F.lit(runs - 1)))
+    return placed.withColumn("bucket", F.col("_run") * runs + inside).drop("_run", "_edges", "_firsts")
 
 
 def roc_auc(
@@ -46,7 +61,7 @@ def roc_auc(
     keys: list[str],
     label: str = "label",
     score: str = "score",
-    buckets: int = ROC_BUCKETS,
+    runs: int = ROC_RUNS,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact ROC area per group: keys, positives, negatives, auc.
@@ -58,7 +73,7 @@ def roc_auc(
     table, so no task ever holds every score of a large group. ``weight``
     names a column of row multiplicities, for pre-counted input.
     """
-    points = _bucketed(_score_points(scored, keys, label, score, weight), buckets)
+    points = _bucketed(_score_points(scored, keys, label, score, weight), keys, runs)
     per_bucket = points.groupBy(*_cols(keys), "bucket").agg(F.sum("n").alias("bucket_n"))
     lower = Window.partitionBy(*_cols(keys)).orderBy("bucket")
     offsets = per_bucket.select(
@@ -86,7 +101,7 @@ def roc_auc_binned(
     label: str = "label",
     score: str = "score",
     num_bins: int = 1000,
-    buckets: int = ROC_BUCKETS,
+    runs: int = ROC_RUNS,
 ) -> DataFrame:
     """Approximate ROC area through at most about ``num_bins`` thresholds per group.
 
@@ -95,7 +110,7 @@ def roc_auc_binned(
     curve through the run boundaries is integrated by trapezoids. Distinct
     score ranks come from the same bucketed running counts as the exact AUC.
     """
-    points = _bucketed(_score_points(scored, keys, label, score), buckets)
+    points = _bucketed(_score_points(scored, keys, label, score), keys, runs)
     per_bucket = points.groupBy(*_cols(keys), "bucket").agg(F.count(F.lit(1)).alias("bucket_d"))
     higher = Window.partitionBy(*_cols(keys)).orderBy(F.desc("bucket"))
     whole = Window.partitionBy(*_cols(keys))

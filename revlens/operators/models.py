@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import review_length, whitespace_word_count, space_word_count
+from revlens.operators.features import vector_entries
 from revlens.schema import NUM_TEXT_FEATURES, NUMERIC_FEATURES, SEED
 
+#: Text slots that a forest sees, and training rows that it keeps in memory, about, at most.
+FOREST_SLOTS, FOREST_ROWS = 1000, 20_000_000
+
 
 def fit_logistic(train: DataFrame, max_iter: int = 20, reg: float = 0.01, weight_col: str | None = None):
     """Binary logistic regression: L2 penalty, intercept, standardised features, threshold 0.5."""
@@ -28,12 +32,38 @@ def fit_logistic(train: DataFrame, max_iter: int = 20, reg: float = 0.01, weight
     return lr.fit(train)
 
 
-def fit_forest(train: DataFrame, trees: int = 50, depth: int = 10, seed: int = SEED):
-    """Binary random forest: Gini impurity, 32 bins, bootstrap rows, sqrt feature subsets."""
-    rf = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
-    )
-    return rf.fit(train)
+def telling_slots(train: DataFrame, k: int = FOREST_SLOTS, num_features: int = NUM_TEXT_FEATURES) -> list[int]:
+    """The ``k`` text slots whose presence depends most on a binary label, and all numeric slots, ascending.
+
+    Dependence is the chi-squared statistic of the two-by-two table of presence and label; ties go to the lower slot.
+    Counts are grouped by slot before the shuffle, so the result is as wide as the vector at most.
+    """
+    numeric = list(range(num_features, num_features + len(NUMERIC_FEATURES)))
+    positive = F.count_if(F.col("label") == 1.0)
+    rows, positives = train.agg(F.count(F.lit(1)), positive).first()
+    slots = train.select("label", F.inline(vector_entries("features"))).where(F.col("slot") < num_features)
+    counts = slots.groupBy("slot").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), positive.alias("p"))
+    surplus = F.col("p") * rows - F.col("n") * positives
+    spread = F.col("n") * (rows - F.col("n")) * positives * (rows - positives)
+    top = counts.orderBy(F.desc_nulls_last(F.try_divide(surplus * surplus, spread)), "slot").limit(k)
+    return sorted(x.slot for x in top.select("slot").collect()) + numeric
+
+
+def fit_forest(train: DataFrame, trees: int = 50, depth: int = 10, seed: int = SEED, slots: int = FOREST_SLOTS,
+               max_rows: int = FOREST_ROWS) -> list:
+    """Binary random forest: Gini impurity, 32 bins, bootstrap rows, sqrt feature subsets.
+
+    A forest keeps four bytes per row and slot in memory. It therefore sees the ``slots`` text slots that tell
+    most about the label, besides the numeric ones, and a random sample of about ``max_rows`` rows where there are more.
+    Returns two fitted stages: the choice of slots and the forest.
+    """
+    rows = train.count()
+    if rows > max_rows:
+        train = train.sample(max_rows / rows, seed)
+    chosen = VectorSlicer(inputCol="features", outputCol="telling_features", indices=telling_slots(train, slots))
+    rf = RandomForestClassifier(featuresCol="telling_features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
+    return [chosen, rf.fit(chosen.transform(train).select("label", "telling_features"))]
 
 
 def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0):
@@ -70,6 +100,12 @@ def combine(featurizer: PipelineModel, *stages) -> PipelineModel:
     return PipelineModel(stages=[*featurizer.stages, *stages])
 
 
+def after_features(model: PipelineModel) -> PipelineModel:
+    """The stages of a saved model that follow its featurizer, for rows whose features are at hand."""
+    last = max(i for i, stage in enumerate(model.stages) if isinstance(stage, VectorAssembler))
+    return PipelineModel(stages=model.stages[last + 1 :])
+
+
 def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
     """Saves a fitted pipeline; an existing ``path`` is an error unless ``replace`` is set."""
     writer = model.write()
@@ -136,14 +172,15 @@ def feature_name(slot: Column, num_features: int = NUM_TEXT_FEATURES) -> Column:
     return name
 
 
-def feature_importance(spark: SparkSession, forest, k: int = 20, num_features: int = NUM_TEXT_FEATURES) -> DataFrame:
+def feature_importance(spark: SparkSession, stages: list, k: int = 20, num_features: int = NUM_TEXT_FEATURES) -> DataFrame:
     """(rank, feature, importance) of the ``k`` most important slots with importance above 0.
 
-    Importances are a model parameter as wide as the feature vector, so they
+    ``stages`` end in a choice of slots and a forest, as ``fit_forest`` returns them. Importances are a model parameter, so they
     are turned into a table directly; ties are ordered by slot.
     """
-    imp = forest.featureImportances.toArray()
-    pairs = sorted(((float(v), i) for i, v in enumerate(imp) if v > 0), key=lambda p: (-p[0], p[1]))[:k]
+    chosen, forest = stages[-2:]
+    importances = zip(chosen.getIndices(), forest.featureImportances.toArray().tolist())
+    pairs = sorted(((v, i) for i, v in importances if v > 0), key=lambda p: (-p[0], p[1]))[:k]
     df = spark.createDataFrame(
         [(r + 1, slot, v) for r, (v, slot) in enumerate(pairs)], "rank int, slot int, importance double"
     )

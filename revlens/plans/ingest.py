@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.plans.record_quality import latest_crawl
+from revlens.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from revlens.sources import review_files
+from revlens.sources.published import publish
 from revlens.sources.tables import read_table
 from revlens.workspace import job_dir
 
 
-def ingest_lines(lines: DataFrame, reviews_path: str, quarantine_path: str, replace: bool = False) -> None:
-    """Writes kept records and rejected lines of a line table as two Parquet tables.
+def ingest_lines(lines: DataFrame, path: str, replace: bool = False, require_id: bool = False) -> None:
+    """Writes kept records and rejected lines of a line table in one scan.
 
-    The line table is persisted once so both outputs come from a single scan.
-    Existing tables are an error unless ``replace`` is set.
+    Both go to one table, in folders of their own: ``kept=true`` and ``kept=false``.
+    An existing table is an error unless ``replace`` is set. With ``require_id``, records without a review id are rejected.
     """
     mode = "overwrite" if replace else "errorifexists"
-    lines = lines.persist()
-    try:
-        review_files.parse_review_lines(lines).write.mode(mode).parquet(reviews_path)
-        review_files.rejected_review_lines(lines).write.mode(mode).parquet(quarantine_path)
-    finally:
-        lines.unpersist()
+    review_files.sorted_review_lines(lines, require_id).write.mode(mode).partitionBy("kept").parquet(path)
 
 
 def ingest_reviews_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,9 +37,29 @@ def ingest_reviews_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the line ingest into a review table and a quarantine table; returns the quarantine."""
-    out = job_dir(spark, tables_dir, "ingest")
-    ingest_lines(read_table(spark, tables_dir, "review_lines"), f"{out}/reviews", f"{out}/quarantine", replace=True)
-    return spark.read.parquet(f"{out}/quarantine")
+    out = job_dir(spark, tables_dir, "ingest", "lines")
+    ingest_lines(read_table(spark, tables_dir, "review_lines"), out, replace=True)
+    return review_files.quarantine(spark, out)
+
+
+def merge_reviews(reviews: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Merges the records of new review lines into a review table, in a new folder.
+
+    Writes ``lines``, as ``ingest_lines`` does, and ``reviews``, one whole row per review id: the one with the most votes.
+    Records without an id are quarantined too. Merging the same lines again, or part by part, gives the same ids and votes.
+    """
+    ingest_lines(lines, f"{folder}/lines", require_id=True)
+    new = review_files.kept_reviews(reviews.sparkSession, f"{folder}/lines").select(REVIEW_COLUMNS)
+    latest_crawl(reviews.where("review_id is not null").select(REVIEW_COLUMNS).unionByName(new)).write.parquet(f"{folder}/reviews")
+
+
+def merge_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table with the raw review files merged in, published for later jobs once it is complete."""
+    base = job_dir(spark, tables_dir, "merged_reviews")
+    folder = f"{base}/{uuid.uuid4().hex}"
+    merge_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_lines"), folder)
+    publish(spark, f"{base}/published", folder)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{folder}/reviews")
 
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from revlens.operators import features, metrics, models, sampling
 from revlens.plans import training
 from revlens.schema import FOREST, LOGISTIC, NAIVE_BAYES, SEED, TRAIN_RATIO
+from revlens.sources.published import publish, published
 from revlens.sources.runs import read_run
 from revlens.sources.sinks import write_report
 from revlens.sources.tables import read_table
@@ -47,9 +48,7 @@ def run_report(run: dict[str, DataFrame]) -> DataFrame:
 
 def trained_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report on the newest complete training run, from its saved files; also written beside them."""
-    _, output_dir = training.run_dirs(spark, tables_dir)
-    if training.read_manifest(spark, output_dir) is None:
-        training.train_sentiment_models(spark, tables_dir)
+    _, output_dir = training.ensure_run_dirs(spark, tables_dir)
     report = run_report(read_run(spark, output_dir))
     write_report(report, f"{output_dir}/run_report", replace=True)
     return report
@@ -100,6 +99,46 @@ def evaluate_on_later_reviews(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.join(areas, "review_month", "left").select("review_month", "positives", "negatives", "auc", "accuracy")
 
 
+def publish_if_better(spark: SparkSession, log: str, current: str, candidate: str, test: DataFrame) -> DataFrame:
+    """Tests two saved binary models on the same rows and publishes the candidate if its ROC area is larger.
+
+    ``test`` needs ``label`` and what the models' featurizers read. Until the last step, the model published before
+    stays in use; where there is none yet, the current one is published first. Returns one row per model.
+    """
+    if published(spark, log) is None:
+        publish(spark, log, current)
+    scored = [models.load_model(path).transform(test).select(
+        F.lit(name).alias("model"), "label", "prediction", models.positive_probability().alias("score")) for name, path in (("current", current), ("candidate", candidate))]
+    both = scored[0].unionByName(scored[1]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = both.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+        found = {x.model: x for x in counts.join(metrics.roc_auc(both, ["model"]).select("model", "auc"), "model", "left").collect()}
+    finally:
+        both.unpersist()
+    areas = {x: (found[x].auc if x in found else None) or 0.0 for x in ("current", "candidate")}
+    better = areas["candidate"] > areas["current"]
+    if published(spark, log) != (candidate if better else current):
+        publish(spark, log, candidate if better else current)
+    rows = [(x, *((found[x].test_rows, found[x].auc, found[x].accuracy) if x in found else (0, None, None)), (x == "candidate") == better) for x in areas]
+    return spark.createDataFrame(rows, "model string, test_rows long, auc double, accuracy double, published boolean")
+
+
+def publish_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logistic model on the older 80% of reviews against one retrained on all; scoring gets the better one."""
+    rows = training.binary_rows(read_table(spark, tables_dir, "reviews")).where("review_date is not null")
+    train, test = sampling.split_train_test(rows, TRAIN_RATIO, SEED)
+    day = F.lit(cut_day(rows)).cast("date")
+    folder = training.model_path(spark, tables_dir, "serving")
+    trained = []
+    for name, own in (("current", train.where(F.col("review_date") <= day)), ("candidate", train)):
+        _, meta = training.ensure_model(spark, f"{folder}/{name}", lambda own=own: (*training.fit_binary(own, LOGISTIC), None))
+        trained.append((name, meta["train_rows"]))
+    result = publish_if_better(spark, f"{folder}/published", f"{folder}/current", f"{folder}/candidate", test)
+    result = spark.createDataFrame(trained, "model string, train_rows long").join(result, "model")
+    write_report(result, f"{folder}/comparison", replace=True)
+    return result
+
+
 def cross_validate(train: DataFrame, strengths: list[float], folds: int = FOLDS) -> dict[float, float]:
     """Mean left-out ROC area of each regularisation strength.
 

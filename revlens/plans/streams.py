@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.plans import training
+from revlens.sources import review_files
 from revlens.streaming import jobs
 from revlens.workspace import job_dir
 
@@ -23,8 +24,8 @@ def stream_ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Review lines ingested as they arrive into a review table and a quarantine table."""
     out, checkpoint = _dirs(spark, tables_dir, "ingest_review_lines")
     lines = jobs.read_stream(spark, tables_dir, "review_lines")
-    jobs.ingest_line_stream(lines, f"{out}/reviews", f"{out}/quarantine", checkpoint)
-    return jobs.batch_tables(spark, f"{out}/reviews")
+    jobs.ingest_line_stream(lines, out, checkpoint)
+    return review_files.kept_reviews(spark, out)
 
 
 def stream_daily_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

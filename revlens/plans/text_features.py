@@ -57,11 +57,14 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-zero (review_id, slot, value) entries of every trainable row's feature vector."""
+    """Distinct non-zero (review_id, slot, value) entries of every trainable row's feature vector.
+
+    Vectors stay whole until equal ones of a review have been merged; only the few that are left are compared entry by entry.
+    """
     rows = prepare.with_numeric_features(_trainable(spark, tables_dir))
-    featurizer = features.fit_featurizer(rows)
-    out = features.explode_vector(featurizer.transform(rows), ["review_id"], "features")
-    return out.select("review_id", F.col("slot").cast("int").alias("slot"), "value").distinct()
+    vectors = features.fit_featurizer(rows).transform(rows).select("review_id", features.vector_entries("features").alias("entries"))
+    different = vectors.groupBy("review_id").agg(F.collect_set("entries").alias("entries"))
+    return different.select("review_id", F.inline(F.array_distinct(F.flatten("entries"))))
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs above.

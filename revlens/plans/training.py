@@ -5,39 +5,44 @@ the session (``revlens.workspace``). A job that needs a model reuses the
 saved one when it is complete and trains it otherwise; scoring jobs always
 score with the model loaded back from storage.
 
+All fits and held-out predictions read a written feature table
+(``revlens.plans.feature_table``), so texts are tokenized once.
+
 The full training job (``train_sentiment_models``) samples 30% of the
-trainable rows, splits them 80/20 by review key, fits one featurizer on the
-binary training rows (for logistic regression and the forest) and one on
-all training rows (for naive Bayes and the rating model), evaluates every
-model on its held-out rows and writes models, reports and a manifest.
+trainable rows, splits them 80/20 by review key, fits and evaluates four
+models and writes models, reports and a manifest into a folder of its own.
+That folder is published when it is complete; until then, scoring jobs go on
+with the run before.
 """
 
 from __future__ import annotations
 
 import datetime
 import getpass
-import hashlib
 import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators import features, metrics, models, prepare, reports, sampling
+from revlens.plans.feature_table import ALL, BINARY, ensure_features, reviews_version, write_features
 from revlens.schema import (
+    BINARY_MODELS,
     FOREST,
     LOGISTIC,
     NAIVE_BAYES,
-    NUMERIC_FEATURES,
     RATING,
     SAMPLE_FRACTION,
     SEED,
     TRAIN_RATIO,
     TRAINING_RUN_SCHEMA,
 )
+from revlens.sources.published import publish, published
 from revlens.sources.sinks import write_manifest, write_report
 from revlens.sources.tables import read_table, table_path
 from revlens.workspace import job_dir
@@ -106,38 +111,32 @@ def class_label(names: list[str], col: str = "sentiment"):
     return (F.array_position(F.array(*[F.lit(n) for n in names]), F.col(col)) - 1).cast("double")
 
 
-def featurize_binary(train: DataFrame, featurizer, balanced: bool = False) -> DataFrame:
-    """Training rows as (label, features[, weight]), spread over the cores and kept for the fits."""
-    cols = ["label", "features"]
-    data = featurizer.transform(train)
-    if balanced:
-        # Class counts come from the label column alone, not from the featurized rows.
-        data = sampling.with_class_weights(data, counts_from=train.select("label"))
-        cols.append("weight")
-    return prepare.spread(data.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+def featurize_binary(train: DataFrame, featurizer) -> DataFrame:
+    """Training rows as (label, features), spread over the cores and kept for the fits."""
+    return prepare.spread(featurizer.transform(train).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_learner(data: DataFrame, learner: str, balanced: bool = False):
-    """One binary learner on featurized rows; returns (fitted stage, seconds)."""
+    """One binary learner on featurized rows; returns (its fitted stages, seconds)."""
 
     def fit(d: DataFrame):
         if learner == LOGISTIC:
-            return models.fit_logistic(d, weight_col="weight" if balanced else None)
+            return [models.fit_logistic(d, weight_col="weight" if balanced else None)]
         return models.fit_forest(d)
 
     return _timed_fit(fit, data)
 
 
-def fit_binary(train: DataFrame, learner: str, balanced: bool = False, featurizer=None):
-    """Fits (or reuses) the featurizer and one binary learner; returns (model, seconds, rows)."""
-    featurizer = featurizer or features.fit_featurizer(train)
-    data = featurize_binary(train, featurizer, balanced)
+def fit_binary(train: DataFrame, learner: str):
+    """Fits a featurizer and one binary learner on rows with texts; returns (model, seconds, rows)."""
+    featurizer = features.fit_featurizer(train)
+    data = featurize_binary(train, featurizer)
     try:
-        fitted, secs = fit_learner(data, learner, balanced)
+        fitted, secs = fit_learner(data, learner)
         rows = data.count()
     finally:
         data.unpersist()
-    return models.combine(featurizer, fitted), secs, rows
+    return models.combine(featurizer, *fitted), secs, rows
 
 
 def ensure_model(spark: SparkSession, path: str, train_fn) -> tuple:
@@ -151,40 +150,29 @@ def ensure_model(spark: SparkSession, path: str, train_fn) -> tuple:
     return models.load_model(path), meta
 
 
-def reviews_version(spark: SparkSession, tables_dir: str) -> str:
-    """A short digest of the review table's files, its row count and the training settings.
-
-    Saved models and runs live under it, so a table rewritten in place, or a
-    changed setting, gets fresh models. Path, size and time of each file come
-    with the rows, in one aggregate that reads no column.
-    """
-    files = spark.read.parquet(table_path(tables_dir, "reviews")).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
-    row = files.agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)"))).first()
-    stamp = "\n".join(map(str, (*row, SAMPLE_FRACTION, TRAIN_RATIO, SEED)))
-    return hashlib.sha1(stamp.encode("utf-8")).hexdigest()[:10]
-
-
 def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a job over ``tables_dir`` keeps the saved model ``name``."""
     return job_dir(spark, tables_dir, "models", reviews_version(spark, tables_dir), name)
 
 
 def _binary_model(spark: SparkSession, tables_dir: str, learner: str, balanced: bool = False):
-    reviews = read_table(spark, tables_dir, "reviews")
-    train, test = sampling.split_train_test(binary_rows(reviews), TRAIN_RATIO, SEED)
+    """(saved model, held-out rows with features) of one binary learner, trained first if need be."""
+    table = ensure_features(spark, tables_dir)
     name = MODEL_FOLDERS[learner] + ("_balanced" if balanced else "")
 
     def train_fn():
-        model, secs, rows = fit_binary(train, learner, balanced)
-        return model, secs, rows, None
+        train = table.binary("train")
+        if balanced:
+            train = sampling.with_class_weights(train, counts_from=train.select("label"))
+        fitted, secs = fit_learner(train, learner, balanced)
+        return models.combine(table.featurizer(BINARY), *fitted), secs, train.count(), None
 
     model, _ = ensure_model(spark, model_path(spark, tables_dir, name), train_fn)
-    return model, test
+    return model, table.binary("test")
 
 
 def _binary_predictions(model, test: DataFrame) -> DataFrame:
-    pred = model.transform(test)
+    pred = models.after_features(model).transform(test)
     return pred.select("review_id", "label", models.positive_probability().alias("prob_positive"), "prediction")
 
 
@@ -209,70 +197,48 @@ def train_forest_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most important slots of the sentiment forest, also written beside the model."""
     model, _ = _binary_model(spark, tables_dir, FOREST)
-    table = models.feature_importance(spark, model.stages[-1], k=20)
+    table = models.feature_importance(spark, model.stages, k=20)
     write_report(table, model_path(spark, tables_dir, MODEL_FOLDERS[FOREST]) + "_importance", replace=True)
     return table
 
 
-def _multiclass_sets(reviews: DataFrame):
-    rows = all_sentiment_rows(reviews)
-    names = models.fit_class_index(rows).labels
-    rows = rows.withColumn("label", class_label(names))
-    train, test = sampling.split_train_test(rows, TRAIN_RATIO, SEED)
-    return names, train, test
-
-
-def fit_multiclass(train: DataFrame, names: list[str], featurizer=None):
-    """Naive Bayes over the stored class order; refuses a class with no training rows."""
+def fit_multiclass(train: DataFrame, names: list[str]):
+    """Naive Bayes over the stored class order, on featurized rows; refuses a class with no training rows."""
+    train = train.withColumn("label", class_label(names))
     models.require_all_classes(train, names)
-    featurizer = featurizer or features.fit_featurizer(train)
-    data = prepare.spread(featurizer.transform(train).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted, secs = _timed_fit(models.fit_naive_bayes, data)
-        rows = data.count()
-    finally:
-        data.unpersist()
-    return models.combine(featurizer, fitted, models.class_decoder(names)), secs, rows
-
-
-def fit_regression(train: DataFrame, featurizer=None):
-    featurizer = featurizer or features.fit_featurizer(train)
-    data = featurizer.transform(train).select(F.col("star_rating").cast("double").alias("label"), "features")
-    data = prepare.spread(data).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted, secs = _timed_fit(models.fit_rating, data)
-        rows = data.count()
-    finally:
-        data.unpersist()
-    return models.combine(featurizer, fitted), secs, rows
+    fitted, secs = _timed_fit(models.fit_naive_bayes, train)
+    return [fitted, models.class_decoder(names)], secs
 
 
 def train_naive_bayes_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-class naive Bayes sentiment model; its held-out predictions with class names."""
-    names, train, test = _multiclass_sets(read_table(spark, tables_dir, "reviews"))
+    table = ensure_features(spark, tables_dir)
 
     def train_fn():
-        model, secs, rows = fit_multiclass(train, names)
-        return model, secs, rows, list(names)
+        names = models.fit_class_index(table.rows(ALL)).labels
+        fitted, secs = fit_multiclass(table.rows(ALL, "train"), names)
+        return models.combine(table.featurizer(ALL), *fitted), secs, table.rows(ALL, "train").count(), list(names)
 
     model, meta = ensure_model(spark, model_path(spark, tables_dir, MODEL_FOLDERS[NAIVE_BAYES]), train_fn)
-    stored = meta["class_names"]
-    pred = model.transform(test.withColumn("label", class_label(stored)))
+    pred = models.after_features(model).transform(table.rows(ALL, "test").withColumn("label", class_label(meta["class_names"])))
     return pred.select("review_id", "sentiment", "label", "prediction", "predicted_sentiment")
 
 
+def _rated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("label", F.col("star_rating").cast("double"))
+
+
 def train_rating_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear regression of the star rating; its held-out predictions."""
-    rows = all_sentiment_rows(read_table(spark, tables_dir, "reviews"))
-    train, test = sampling.split_train_test(rows, TRAIN_RATIO, SEED)
+    table = ensure_features(spark, tables_dir)
 
     def train_fn():
-        model, secs, n = fit_regression(train)
-        return model, secs, n, None
+        train = _rated(table.rows(ALL, "train"))
+        fitted, secs = _timed_fit(models.fit_rating, train)
+        return models.combine(table.featurizer(ALL), fitted), secs, train.count(), None
 
     model, _ = ensure_model(spark, model_path(spark, tables_dir, MODEL_FOLDERS[RATING]), train_fn)
-    pred = model.transform(test.withColumn("label", F.col("star_rating").cast("double")))
-    return pred.select("review_id", "label", "prediction")
+    return models.after_features(model).transform(_rated(table.rows(ALL, "test"))).select("review_id", "label", "prediction")
 
 
 def score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,11 +280,6 @@ def _binary_metrics(pred: DataFrame) -> dict:
             "f1": cls.f1, "test_rows": cls.rows}
 
 
-def _held_out(model, test: DataFrame, cols: list[str]) -> DataFrame:
-    """A model's held-out predictions, kept (memory and disk) for the several metrics and reports read from them."""
-    return model.transform(test).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def run_training(
     spark: SparkSession,
     reviews: DataFrame,
@@ -334,90 +295,62 @@ def run_training(
     Each artifact has a fixed name under ``models_dir`` or ``output_dir`` and
     replaces the artifact of that name from an earlier run (nothing else in
     the folders is touched). The manifest (``model_metadata``) is emptied first
-    and written last, so it marks a complete run even after a stopped rerun.
+    and written last, so it marks a complete run even after a stopped rerun; give
+    each run folders of its own where other jobs read the earlier run meanwhile.
     Returns one row of held-out metrics per model.
     """
     models_dir = models_dir.rstrip("/")
     output_dir = output_dir.rstrip("/")
     write_manifest(spark.createDataFrame([], TRAINING_RUN_SCHEMA), f"{output_dir}/model_metadata", replace=True)
-    raw_rows = reviews.count()
     sampled = sampling.sample_reviews(prepare.trainable_rows(reviews), fraction, seed)
-    # Only the columns the fits, metrics and reports read are kept for the run.
-    rows = all_sentiment_rows(sampled).select(
-        "review_id", "review_body", "star_rating", "sentiment", *NUMERIC_FEATURES
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total_samples = rows.count()
-        train, test = sampling.split_train_test(rows, train_ratio, seed)
-        results, entries = [], []
-
-        # Binary models share one featurizer fitted on the binary training rows.
-        btrain = prepare.binary_targets(train)
-        btest = prepare.binary_targets(test)
-        bfeat = features.fit_featurizer(btrain)
-        bdata = featurize_binary(btrain, bfeat)
-        n = bdata.count()
-        for learner in (LOGISTIC, FOREST):
-            fitted, secs = fit_learner(bdata, learner)
-            model = models.combine(bfeat, fitted)
-            path = f"{models_dir}/{MODEL_FOLDERS[learner]}"
-            models.save_model(model, path, replace=True)
-            pred = _held_out(model, btest, ["review_id", "review_body", "sentiment", "label", "prediction",
-                                            "probability"])
-            m = _binary_metrics(pred)
-            results.append({"model": learner, "task": MODEL_TYPES[learner], **m, "train_time_sec": secs,
-                            "train_rows": n})
-            entries.append({"name": learner, "type": MODEL_TYPES[learner], "auc": m["auc"],
-                            "accuracy": m["accuracy"], "f1": m["f1"], "precision": m["precision"],
-                            "recall": m["recall"], "train_time_sec": secs, "path": path})
-            counts = metrics.confusion_counts(pred, []).orderBy("label", "prediction")
-            suffix = "" if learner == LOGISTIC else "_rf"
-            write_report(counts, f"{output_dir}/confusion_matrix{suffix}", replace=True)
-            if learner == LOGISTIC:
-                sample = pred.select("review_id", "review_body", "sentiment", "label", "prediction", "probability")
-                write_report(sample.orderBy("review_id").limit(1000).drop("review_id"),
-                             f"{output_dir}/lr_predictions_sample", replace=True)
-            else:
-                importance = models.feature_importance(spark, model.stages[-1], k=20)
-                write_report(importance, f"{output_dir}/rf_feature_importance", replace=True)
-            pred.unpersist()
-        bdata.unpersist()
-
-        # Naive Bayes and the rating model share a featurizer fitted on all training rows.
-        names = models.fit_class_index(rows).labels
-        mtrain = train.withColumn("label", class_label(names))
-        mtest = test.withColumn("label", class_label(names))
-        mfeat = features.fit_featurizer(mtrain)
-        nb, secs, n = fit_multiclass(mtrain, names, featurizer=mfeat)
-        path = f"{models_dir}/{MODEL_FOLDERS[NAIVE_BAYES]}"
-        models.save_model(nb, path, replace=True)
-        pred = _held_out(nb, mtest, ["label", "prediction"])
-        cls = metrics.classification_metrics(pred, []).collect()[0]
-        results.append({"model": NAIVE_BAYES, "task": MODEL_TYPES[NAIVE_BAYES], "accuracy": cls.accuracy,
-                        "precision": cls.precision, "recall": cls.recall, "f1": cls.f1, "train_time_sec": secs,
-                        "train_rows": n, "test_rows": cls.rows})
-        entries.append({"name": NAIVE_BAYES, "type": MODEL_TYPES[NAIVE_BAYES], "accuracy": cls.accuracy,
-                        "f1": cls.f1, "precision": cls.precision, "recall": cls.recall, "train_time_sec": secs,
-                        "path": path, "labels": list(names)})
-        write_report(metrics.confusion_counts(pred, []).orderBy("label", "prediction"),
-                     f"{output_dir}/confusion_matrix_nb", replace=True)
+    table = write_features(prepare.with_numeric_features(prepare.with_sentiment(sampled)), f"{output_dir}/features", train_ratio, seed)
+    results = []
+
+    def save(name: str, task: str, stages: list, secs: float, train: DataFrame, **found) -> None:
+        path = f"{models_dir}/{MODEL_FOLDERS[name]}"
+        models.save_model(models.combine(table.featurizer(task), *stages), path, replace=True)
+        results.append({"name": name, "type": MODEL_TYPES[name], "path": path, "train_time_sec": secs, "train_rows": train.count(), **found})
+
+    def held_out(stages: list, test: DataFrame) -> DataFrame:
+        # Kept for the several metrics and reports read from it; it holds no texts or features.
+        columns = {"review_id", "sentiment", "label", "prediction", "probability"}
+        pred = PipelineModel(stages=stages).transform(test)
+        return pred.select(*[x for x in pred.columns if x in columns]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def write_confusion(pred: DataFrame, suffix: str) -> None:
+        write_report(metrics.confusion_counts(pred, []).orderBy("label", "prediction"), f"{output_dir}/confusion_matrix{suffix}", replace=True)
+
+    for learner in BINARY_MODELS:
+        train = table.binary("train")
+        stages, secs = fit_learner(train, learner)
+        pred = held_out(stages, table.binary("test"))
+        save(learner, BINARY, stages, secs, train, **_binary_metrics(pred))
+        if learner == LOGISTIC:
+            write_confusion(pred, "")
+            shown = reports.attach_bodies(pred.orderBy("review_id").limit(1000), reviews).orderBy("review_id")
+            write_report(shown.select("review_body", "sentiment", "label", "prediction", "probability"), f"{output_dir}/lr_predictions_sample", replace=True)
+        else:
+            write_confusion(pred, "_rf")
+            write_report(models.feature_importance(spark, stages, k=20), f"{output_dir}/rf_feature_importance", replace=True)
         pred.unpersist()
 
-        reg, secs, n = fit_regression(mtrain, featurizer=mfeat)
-        path = f"{models_dir}/{MODEL_FOLDERS[RATING]}"
-        models.save_model(reg, path, replace=True)
-        pred = _held_out(reg, mtest.withColumn("label", F.col("star_rating").cast("double")), ["label", "prediction"])
-        r = metrics.regression_metrics(pred, []).collect()[0]
-        pred.unpersist()
-        results.append({"model": RATING, "task": MODEL_TYPES[RATING], "rmse": r.rmse, "mae": r.mae, "r2": r.r2,
-                        "train_time_sec": secs, "train_rows": n, "test_rows": r.rows})
-        entries.append({"name": RATING, "type": MODEL_TYPES[RATING], "rmse": r.rmse, "mae": r.mae, "r2": r.r2,
-                        "train_time_sec": secs, "path": path})
-    finally:
-        rows.unpersist()
-
-    result = spark.createDataFrame([tuple(r.get(f.name) for f in RESULT_SCHEMA.fields) for r in results], RESULT_SCHEMA)
-    run = _manifest(spark, entries, data_path, models_dir, output_dir, total_samples, raw_rows, fraction)
+    names = models.fit_class_index(table.rows(ALL)).labels
+    train = table.rows(ALL, "train")
+    stages, secs = fit_multiclass(train, names)
+    pred = held_out(stages, table.rows(ALL, "test").withColumn("label", class_label(names)))
+    cls = metrics.classification_metrics(pred, []).collect()[0]
+    save(NAIVE_BAYES, ALL, stages, secs, train, accuracy=cls.accuracy, precision=cls.precision, recall=cls.recall, f1=cls.f1,
+         test_rows=cls.rows, labels=list(names))
+    write_confusion(pred, "_nb")
+    pred.unpersist()
+
+    fitted, secs = _timed_fit(models.fit_rating, _rated(train))
+    r = metrics.regression_metrics(fitted.transform(_rated(table.rows(ALL, "test"))), []).collect()[0]
+    save(RATING, ALL, [fitted], secs, train, rmse=r.rmse, mae=r.mae, r2=r.r2, test_rows=r.rows)
+
+    renamed = {"model": "name", "task": "type"}
+    result = spark.createDataFrame([tuple(x.get(renamed.get(f.name, f.name)) for f in RESULT_SCHEMA.fields) for x in results], RESULT_SCHEMA)
+    run = _manifest(spark, results, data_path, models_dir, output_dir, table.rows(ALL).count(), reviews.count(), fraction)
     comparison = reports.model_comparison(reports.run_models(run))
     write_report(comparison.drop("run_id"), f"{output_dir}/model_comparison", replace=True)
     write_report(result, f"{output_dir}/model_results", replace=True)
@@ -447,34 +380,39 @@ def _manifest(spark, entries, data_path, models_dir, output_dir, total_samples,
     return spark.createDataFrame([tuple(row[f.name] for f in TRAINING_RUN_SCHEMA.fields)], TRAINING_RUN_SCHEMA)
 
 
-def read_manifest(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    """The manifest of a complete run in ``output_dir``, or None when there is none."""
-    try:
-        df = spark.read.schema(TRAINING_RUN_SCHEMA).json(output_dir.rstrip("/") + "/model_metadata")
-        return df if df.take(1) else None
-    except AnalysisException:
-        return None
+def _runs_dir(spark: SparkSession, tables_dir: str) -> str:
+    return job_dir(spark, tables_dir, "run", reviews_version(spark, tables_dir))
 
 
-def run_dirs(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """The models and output folders of the training run over ``tables_dir``."""
-    base = job_dir(spark, tables_dir, "run", reviews_version(spark, tables_dir))
-    return f"{base}/models", f"{base}/output"
+def run_dirs(spark: SparkSession, tables_dir: str) -> tuple[str, str] | None:
+    """The models and output folders of the newest complete training run over ``tables_dir``, or None."""
+    folder = published(spark, f"{_runs_dir(spark, tables_dir)}/published")
+    return folder and (f"{folder}/models", f"{folder}/output")
 
 
 def train_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole training job over a table folder: one row of held-out metrics per model."""
-    models_dir, output_dir = run_dirs(spark, tables_dir)
+    """The whole training job over a table folder: one row of held-out metrics per model.
+
+    Earlier runs stay as they are, and the newest complete one is in use while this one trains.
+    """
+    base = _runs_dir(spark, tables_dir)
+    folder = f"{base}/run-{uuid.uuid4().hex[:12]}"
     reviews = read_table(spark, tables_dir, "reviews")
-    return run_training(spark, reviews, models_dir, output_dir, data_path=table_path(tables_dir, "reviews"))
+    result = run_training(spark, reviews, f"{folder}/models", f"{folder}/output", data_path=table_path(tables_dir, "reviews"))
+    publish(spark, f"{base}/published", folder)
+    return result
 
 
-def ensure_run_model(spark: SparkSession, tables_dir: str, name: str = LOGISTIC):
-    """A model of the last complete training run over this folder, running the job if there is none."""
-    models_dir, output_dir = run_dirs(spark, tables_dir)
-    if read_manifest(spark, output_dir) is None:
+def ensure_run_dirs(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """As ``run_dirs``, running the training job if there is no complete run."""
+    if run_dirs(spark, tables_dir) is None:
         train_sentiment_models(spark, tables_dir)
-    return models.load_model(f"{models_dir}/{MODEL_FOLDERS[name]}")
+    return run_dirs(spark, tables_dir)
+
+
+def ensure_run_model(spark: SparkSession, tables_dir: str, name: str = LOGISTIC):
+    """A model of the newest complete training run over this folder, running the job if there is none."""
+    return models.load_model(f"{ensure_run_dirs(spark, tables_dir)[0]}/{MODEL_FOLDERS[name]}")
 
 
 def score_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

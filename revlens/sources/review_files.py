@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.schema import DATE_COLUMNS, INT_COLUMNS, REVIEW_COLUMNS, REVIEW_HEADER
+from revlens.schema import DATE_COLUMNS, INT_COLUMNS, REVIEW_COLUMNS, REVIEW_HEADER, REVIEW_SCHEMA
 
 _INT_PATTERN = r"\A-?[0-9]+\z"
 _DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -28,6 +28,7 @@ _DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_INTEGER = "bad_integer"
 REASON_BAD_DATE = "bad_date"
+REASON_MISSING_ID = "missing_id"
 
 
 def _valid_int(field: Column) -> Column:
@@ -114,6 +115,35 @@ def rejected_review_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name"
     return df.select(*[F.col(k) for k in keys], F.col("text").alias("line"), "reason")
 
 
+def sorted_review_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
+    """Every record and rejected line once: keys, ``kept``, the typed columns of a record, ``line`` and ``reason`` of a rejected one.
+
+    With ``require_id``, records without a review id are rejected too.
+    """
+    df = classify_lines(lines).where(F.col("kind").isin("record", "rejected"))
+    fields = {name: _empty_to_null(F.get(F.col("_parts"), i)) for i, name in enumerate(REVIEW_COLUMNS)}
+    nameless = (F.col("kind") == "record") & fields["review_id"].isNull() & F.lit(require_id)
+    df = df.withColumn("kept", (F.col("kind") == "record") & ~nameless)
+    reason = F.when(nameless, F.lit(REASON_MISSING_ID)).otherwise(F.col("reason"))
+    typed = typed_fields({name: F.when(F.col("kept"), x) for name, x in fields.items()})
+    return df.select("file_name", "line_no", "kept", *typed, F.when(~F.col("kept"), F.col("text")).alias("line"), reason.alias("reason"))
+
+
+def _sorted_lines(spark: SparkSession, path: str) -> DataFrame:
+    columns = f"file_name string, line_no long, {', '.join(f'{x.name} {x.dataType.simpleString()}' for x in REVIEW_SCHEMA)}, line string, reason string"
+    return spark.read.schema(f"{columns}, kept boolean").parquet(path)
+
+
+def kept_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a table that ``sorted_review_lines`` was written to, partitioned by ``kept``."""
+    return _sorted_lines(spark, path).where("kept").select("file_name", "line_no", *REVIEW_COLUMNS)
+
+
+def quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of such a table."""
+    return _sorted_lines(spark, path).where("not kept").select("file_name", "line_no", "line", "reason")
+
+
 def read_review_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files as (file_name, line_no, line), line numbers 1-based per file.
 

@@ -21,16 +21,14 @@ from revlens.sources import review_files
 SNAPSHOT_COLUMN = "batch_id"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A stream of one table's Parquet files.
+def read_stream(spark: SparkSession, folder: str, table: str, max_bytes: int = 64 << 30) -> DataFrame:
+    """A stream of one table's Parquet files, in batches of about ``max_bytes`` at most.
 
     When ``<folder>/<table>.parquet`` is a folder of part files, new part
     files in it are the stream; otherwise files named ``<table>*.parquet``
     that land in ``folder`` are.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)
     path = f"{folder.rstrip('/')}/{table}.parquet"
     try:
         files = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path).inputFiles()
@@ -72,22 +70,16 @@ def batch_tables(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(SNAPSHOT_COLUMN)
 
 
-# Review lines: parsed reviews and a quarantine, appended per batch.
+# Review lines: records and rejected lines, appended per batch.
 
-def ingest_line_stream(lines: DataFrame, reviews_path: str, quarantine_path: str, checkpoint: str) -> None:
-    """Parses a stream of review lines into a review table and a quarantine table."""
+def ingest_line_stream(lines: DataFrame, path: str, checkpoint: str) -> None:
+    """Sorts a stream of review lines into records and rejected lines, in one scan per batch.
+
+    Each batch has a folder under ``path``, which ``review_files.kept_reviews`` and ``quarantine`` read.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            review_files.parse_review_lines(batch).write.mode("overwrite").parquet(
-                f"{reviews_path}/{SNAPSHOT_COLUMN}={batch_id}"
-            )
-            review_files.rejected_review_lines(batch).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{SNAPSHOT_COLUMN}={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        review_files.sorted_review_lines(batch).write.mode("overwrite").partitionBy("kept").parquet(f"{path}/{SNAPSHOT_COLUMN}={batch_id}")
 
     run_to_end(lines.writeStream.foreachBatch(write), checkpoint)
 
