@@ -20,6 +20,27 @@ def _type_name(dtype) -> str:
     return dtype.simpleString()
 
 
+def review_cells(reviews: DataFrame, max_length: int = 2000, bins: int = 60) -> DataFrame:
+    """Sums over reviews alike in rating, verified flag and length bin, from one scan.
+
+    ``bin`` is that of ``length_histogram``, null from ``max_length`` on. ``rows``, ``voted`` and ``c0``, ``c1``, ... (non-null
+    values of each column) are counts; the others are sums. Every profile by rating, sentiment, flag or length adds up from these few rows.
+    """
+    length, helpful, total = review_length("review_body"), F.col("helpful_votes"), F.col("total_votes")
+    voted = (total > 0) & helpful.isNotNull()
+    part = F.when(length < max_length, F.floor(length * F.lit(bins) / F.lit(max_length)).cast("int"))
+    return reviews.groupBy("star_rating", "verified_purchase", part.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(length).alias("length"),
+        F.sum(whitespace_word_count("review_body")).alias("words"),
+        F.sum(helpful).alias("helpful_votes"),
+        F.sum(total).alias("total_votes"),
+        F.count_if(voted).alias("voted"),
+        F.sum(F.when(voted, helpful.cast("double") / total)).alias("helpfulness"),
+        *[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(reviews.columns)],
+    )
+
+
 def column_overview(reviews: DataFrame) -> DataFrame:
     """(column, type, non_null, rows) for every column, from one aggregate."""
     cols = list(reviews.columns)

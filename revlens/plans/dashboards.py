@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.functions import sentiment
 from revlens.operators import profile, reports
 from revlens.plans import evaluation
 from revlens.schema import BINARY_MODELS
@@ -42,28 +43,47 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape, types, missing values, ratings, sentiment shares, lengths, flags, votes and hot keys of the reviews."""
+    """Shape, types, missing values, ratings, sentiment shares, lengths, flags, votes and hot keys of the reviews.
+
+    One scan reads the texts and leaves a small table of sums, which is checkpointed; all sections but the last add up
+    from it. The hot keys take a second scan, of the key columns only.
+    """
     reviews = read_table(spark, tables_dir, "reviews")
-    overview = profile.column_overview(reviews)
-    hist = profile.length_histogram(reviews)
+    cells = profile.review_cells(reviews).checkpoint().withColumn("sentiment", sentiment("star_rating"))
+    columns = {c: i for i, c in enumerate(reviews.columns)}
+
+    def sums(*keys: str) -> DataFrame:
+        names = ["rows", "length", "words", "helpful_votes", "total_votes", "voted", "helpfulness", *(f"c{i}" for i in columns.values())]
+        return cells.groupBy(*keys).agg(*[F.sum(x).alias(x) for x in names])
+
+    def mean(total: str, count: str, digits: int) -> Column:
+        return F.round(F.try_divide(F.col(total).cast("double"), F.col(count)), digits)
+
+    def shares(key: str) -> DataFrame:
+        counts = sums(key).where(F.col(key).isNotNull())
+        return counts.withColumn("share", F.round(F.col("rows") / F.sum("rows").over(Window.partitionBy()), 3))
+
+    everything = sums()
+    entries = [F.struct(F.lit(x.name).alias("column"), F.lit(x.dataType.simpleString()).alias("type"), F.col(f"c{columns[x.name]}").alias("non_null")) for x in reviews.schema]
+    overview = everything.select(F.inline(F.array(*entries)), "rows")
+    missing = overview.withColumn("nulls", F.col("rows") - F.col("non_null")).orderBy(F.desc("nulls"), "column").limit(10)
+    helpful, votes = f"c{columns['helpful_votes']}", f"c{columns['total_votes']}"
+    width = 2000.0 / 60
     parts = [
-        _rows(overview, "columns", F.col("column"), {"non_null": F.col("non_null"), "rows": F.col("rows")},
-              text=F.col("type")),
-        _rows(profile.missing_values(reviews), "missing_values", F.col("column"), {"nulls": F.col("nulls")}),
-        _rows(profile.rating_distribution(reviews), "ratings", F.col("star_rating"), {"reviews": F.col("reviews")}),
-        _rows(profile.sentiment_share(reviews), "sentiment_share", F.col("sentiment"), {"share": F.col("share")}),
-        _rows(hist, "length_histogram", F.concat_ws(":", "sentiment", "bin"),
-              {"lo": F.col("lo"), "hi": F.col("hi"), "reviews": F.col("reviews")}),
-        _rows(profile.sentiment_length_and_votes(reviews), "by_sentiment", F.col("sentiment"),
-              {"reviews": F.col("reviews"), "mean_length": F.col("mean_length"), "mean_words": F.col("mean_words"),
-               "mean_helpful_votes": F.col("mean_helpful_votes"), "mean_total_votes": F.col("mean_total_votes")}),
-        _rows(profile.verified_share(reviews), "verified_share", F.col("verified_purchase"),
-              {"share": F.col("share")}),
-        _rows(profile.helpfulness_by_rating(reviews), "helpfulness_by_rating", F.col("star_rating"),
-              {"reviews": F.col("reviews"), "voted": F.col("voted"), "mean_helpfulness": F.col("mean_helpfulness")}),
-        _rows(profile.hot_key_share(reviews, overview.first()["rows"], 10), "largest_keys",
-              F.concat_ws(":", "level", "key"), {"rank": F.col("rank"), "reviews": F.col("reviews"),
-                                                 "share": F.col("share")}),
+        _rows(overview, "columns", F.col("column"), {"non_null": F.col("non_null"), "rows": F.col("rows")}, text=F.col("type")),
+        _rows(missing, "missing_values", F.col("column"), {"nulls": F.col("nulls")}),
+        _rows(sums("star_rating").where("star_rating is not null"), "ratings", F.col("star_rating"), {"reviews": F.col("rows")}),
+        _rows(shares("sentiment"), "sentiment_share", F.col("sentiment"), {"share": F.col("share")}),
+        _rows(sums("sentiment", "bin").where("bin is not null"), "length_histogram", F.concat_ws(":", "sentiment", "bin"),
+              {"lo": F.col("bin") * width, "hi": (F.col("bin") + 1) * width, "reviews": F.col("rows")}),
+        _rows(sums("sentiment"), "by_sentiment", F.col("sentiment"),
+              {"reviews": F.col("rows"), "mean_length": mean("length", "rows", 1), "mean_words": mean("words", "rows", 1),
+               "mean_helpful_votes": mean("helpful_votes", helpful, 2), "mean_total_votes": mean("total_votes", votes, 2)}),
+        _rows(shares("verified_purchase"), "verified_share", F.col("verified_purchase"), {"share": F.col("share")}),
+        _rows(sums("star_rating"), "helpfulness_by_rating", F.col("star_rating"),
+              {"reviews": F.col("rows"), "voted": F.col("voted"), "mean_helpfulness": F.try_divide("helpfulness", "voted")}),
+        _rows(profile.hot_key_share(reviews, everything.first()["rows"], 10), "largest_keys",
+              F.concat_ws(":", "level", "key"), {"rank": F.col("rank"), "reviews": F.col("reviews"), "share": F.col("share")}),
     ]
     return _union(parts)
 
