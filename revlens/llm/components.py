@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.unionByName(low.where("u != m").select("u", F.col("m").alias("v"))).distinct()
+        # Written between the steps: one plan for both would start all their shuffles at once, which fills the driver.
+        large = materialize(large.unionByName(low.where("u != m").select("u", F.col("m").alias("v"))).distinct(), "edges")
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(small.unionByName(low.select("u", F.col("m").alias("v"))).where("u != v").distinct(), "edges")
