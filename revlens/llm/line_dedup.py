@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.storage import materialize, read_documents, text_column
 
-SHARDS = 64
+SHARDS = 256
 #: Lines shorter than this many characters are never dropped.
 MIN_CHARS = 10
 #: Filters are sent to the executors in groups of at most this many bytes.
@@ -55,13 +55,36 @@ class CuckooFilter:
 
     @classmethod
     def of(cls, keys: np.ndarray) -> CuckooFilter:
-        size = 1 << max(4, int(len(keys) / (cls.SLOTS * 0.8)).bit_length())
+        """A filter of many distinct keys, placed together in rounds."""
+        size = 1 << max(2, int(len(keys) / (cls.SLOTS * 0.9)).bit_length())
         while True:
             new = cls(np.zeros((size, cls.SLOTS), np.uint16))
-            if all(map(new.add, keys.tolist())):
+            if new._fill(keys):
                 return new
             size *= 2
 
+    def _fill(self, keys: np.ndarray) -> bool:
+        """Put keys into an empty filter; False if some found no room."""
+        mark, at, _ = self._places(keys)
+        for turn in range(500):
+            order = np.argsort(at, kind="stable")
+            mark, at = mark[order], at[order]
+            rank = np.arange(len(at)) - np.searchsorted(at, at)
+            slot = rank + np.count_nonzero(self.table[at], axis=1)
+            fits = slot < self.SLOTS
+            self.table[at[fits], slot[fits]] = mark[fits]
+            mark, at, rank = mark[~fits], at[~fits], rank[~fits]
+            if not len(at):
+                return True
+            # In a full bucket, newcomers take over slots; who held them moves on to its other bucket.
+            swap = rank < self.SLOTS
+            place = at[swap], (rank[swap] + turn) % self.SLOTS
+            held = self.table[place].astype(np.int64)
+            self.table[place] = mark[swap]
+            mark[swap] = held
+            at = (at ^ (mark * 0x5BD1E995)) & (len(self.table) - 1)
+        return False
+
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = keys.astype(np.uint64)
         mark = (keys >> np.uint64(48)).astype(np.int64) | 1
@@ -119,8 +142,9 @@ def line_references(docs: DataFrame) -> DataFrame:
                 own = {line_key(x) for x in text.split("\n")} - {None}
                 ids += [doc_id] * len(own)
                 keys += own
+            # The filters take their buckets from the first half of a key, so the second half picks the shard.
             both = np.array(keys, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(both[:, 0] % SHARDS, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])], ["doc_id", *_KEYS])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(both[:, 1] % SHARDS, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])], ["doc_id", *_KEYS])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(lines, f"doc_id long, {_KEY}")
 
@@ -198,55 +222,64 @@ def _maybe_repeated(references: DataFrame, filters: DataFrame) -> DataFrame:
             for batch in batches:
                 shard, key = (batch.column(batch.schema.get_field_index(x)).to_numpy() for x in ("shard", "key"))
                 passed = np.zeros(len(batch), bool)
-                for k, table in tables.items():
-                    own = shard == k
-                    passed[own] = table.contains(key[own])
+                order = np.argsort(shard, kind="stable")
+                for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+                    if len(own) and shard[own[0]] in tables:
+                        passed[own] = tables[shard[own[0]]].contains(key[own])
                 yield batch.filter(pa.array(passed))
 
         parts.append(references.where(F.col("shard").isin(shards)).mapInArrow(probe, references.schema))
     return reduce(DataFrame.unionByName, parts)
 
 
-def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
-    """Documents without the lines that another document of the index keeps.
+def clean_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
+    """Documents without the lines that another document of the index keeps, with line counts.
 
     ``docs`` needs ``doc_id`` and ``text``; without an index, its own lines are
     counted. A line counts as repeated if another document holds it too, spaces
     at its ends and the case of A-Z aside, and it has ``MIN_CHARS`` characters;
-    the document with the smallest id keeps it. All columns come back, ``text``
-    cleaned, with a last column ``dedup_lines``: a struct of the line count before
-    (``n_lines``) and the lines dropped (``n_dropped``). A null text counts as one empty line
-    and stays null; rows with a null id stay as they are and count for nothing. An empty table gives an
-    empty result.
+    the document with the smallest id keeps it.
+
+    Returns ``row``, a struct of all columns of ``docs`` with ``text`` cleaned, whatever their names,
+    ``n_lines`` (lines before) and ``n_dropped``. A null text counts as one empty line
+    and stays null; rows with a null id stay as they are and count for nothing. Rows that repeat an id
+    count as one document and are cleaned each. An empty table gives an empty result.
     """
     index = index or add_documents(None, docs)
-    repeated = _repeated(index.references).select(*_KEYS, "keeper")
+    # Written first, so that the join sees two plain tables and can split a frequent line.
+    repeated = materialize(_repeated(index.references).select(*_KEYS, "keeper"), "repeated-lines")
     dropped = _maybe_repeated(index.references, index.filters).join(repeated, _KEYS).where("doc_id != keeper")
-    dropped = dropped.groupBy("doc_id").agg(F.collect_list(F.struct("key", "tail")).alias("drop")).select(
-        F.col("doc_id").alias("dedup_id"), "drop")
+    dropped = dropped.groupBy("doc_id").agg(F.collect_list(F.struct("key", "tail")).alias("drop"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.schema.get_field_index("text")
-            texts, counts = [], []
-            for text, drop in zip(batch.column(column).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                lines = (text or "").split("\n")
-                kept = lines
+            rows = batch.column(0)
+            names = [x.name for x in rows.type]
+            columns, at = rows.flatten(), names.index("text")
+            texts, before, gone = [], [], []
+            for text, drop in zip(columns[at].to_pylist(), batch.column(1).to_pylist()):
+                lines = kept = (text or "").split("\n")
                 if drop:
-                    gone = {(x["key"], x["tail"]) for x in drop}
-                    kept = [x for x in lines if line_key(x) not in gone]
+                    keys = {(x["key"], x["tail"]) for x in drop}
+                    kept = [x for x in lines if line_key(x) not in keys]
                 texts.append(text if text is None else "\n".join(kept))
-                counts.append({"n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
-            columns = [*batch.columns[:-1], pa.array(counts, pa.struct([("n_lines", pa.int64()), ("n_dropped", pa.int64())]))]
-            columns[column] = pa.array(texts, batch.column(column).type)
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "dedup_lines"])
+                before.append(len(lines))
+                gone.append(len(lines) - len(kept))
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(
+                [pa.StructArray.from_arrays(columns, names), pa.array(before, pa.int64()), pa.array(gone, pa.int64())], ["row", "n_lines", "n_dropped"])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(dropped, rows["row.doc_id"] == dropped["doc_id"], "left").select("row", "drop")
+    return joined.mapInArrow(clean, rows.select("row", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")).schema)
 
-    joined = docs.join(dropped, F.col("doc_id") == F.col("dedup_id"), "left").drop("dedup_id")
-    schema = docs.select("*", F.lit(None).cast("struct<n_lines:long,n_dropped:long>").alias("dedup_lines")).schema
-    return joined.mapInArrow(clean, schema)
+
+def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
+    """The columns of ``docs`` with ``text`` cleaned as in ``clean_lines``."""
+    return clean_lines(docs, index).select("row.*")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and a digest of the kept text of every document."""
-    cleaned = without_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "dedup_lines.n_lines", "dedup_lines.n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+    cleaned = clean_lines(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("row.text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
