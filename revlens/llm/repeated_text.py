@@ -190,22 +190,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Matches never cross documents.
-    Null and empty texts keep nothing and lose nothing. Ids must be unique; rows without an id are
-    kept whole and match nothing. An empty table gives an empty result.
+    Null and empty texts keep nothing and lose nothing. Rows that repeat an id are documents of their own,
+    told apart by their texts; rows without an id are kept whole and match nothing. An empty table gives an empty result.
 
     Where all anchors with equal near surroundings also agree in the rest, every window around them occurs
     twice. Only the others are sorted, and of those one anchor for each different surrounding.
     """
     nameless = docs.where("doc_id is null").select("doc_id", "text")
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("version"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(x.as_buffer().to_pybytes()) for x in text_column(batch).cast(pa.binary())]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x[0]) for x in found]).astype(np.int64)
             places, keys, wholes = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+            versions = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(x[0]) for x in found]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(places.astype(np.int32)), pa.array(keys), pa.array(wholes)], ["doc_id", "place", "key", "digest"])
+                [pa.array(ids), pa.array(versions), pa.array(places.astype(np.int32)), pa.array(keys), pa.array(wholes)],
+                ["doc_id", "version", "place", "key", "digest"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,7 +253,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(
                 [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()])], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = materialize(docs.mapInArrow(find, "doc_id long, place int, key long, digest long"), "anchors")
+    found = materialize(docs.mapInArrow(find, "doc_id long, version int, place int, key long, digest long"), "anchors")
     keys = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("varied"))
     # Written first, so that the join sees two plain tables and can split a frequent key.
     keys = materialize(keys.where("n > 1").select("key", "varied"), "repeated-keys")
@@ -259,17 +261,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     varied = repeated.where("varied")
 
     groups = max(1, varied.count() // SORTED)
-    one_each = varied.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
-    places = one_each.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key", "digest", "copies")).alias("places"))
-    around = docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+    one_each = varied.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "place")).alias("first"))
+    places = one_each.groupBy("first.doc_id", "first.version").agg(F.collect_list(F.struct("first.place", "key", "digest", "copies")).alias("places"))
+    around = docs.join(places, ["doc_id", "version"]).select("doc_id", "text", "places").mapInArrow(
         surround, "key long, digest long, copies long, before binary, after binary")
     windows = around.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("part").applyInArrow(
         resolve, "key long, digest long, windows binary")
-    hits = varied.join(windows, ["key", "digest"]).select("doc_id", "place", "windows").union(
-        repeated.where("not varied").select("doc_id", "place", F.lit(None).cast("binary")))
-    hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("found"))
+    hits = varied.join(windows, ["key", "digest"]).select("doc_id", "version", "place", "windows").union(
+        repeated.where("not varied").select("doc_id", "version", "place", F.lit(None).cast("binary")))
+    hits = hits.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "windows")).alias("found"))
     # Both joins deal out the same rows of ``docs`` by id, so the texts are shuffled once.
-    marked = docs.join(hits, "doc_id", "left").select("doc_id", "text", "found")
+    marked = docs.join(hits, ["doc_id", "version"], "left").select("doc_id", "text", "found")
     return marked.union(nameless.withColumn("found", F.lit(None))).mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
