@@ -6,7 +6,7 @@
 2. A common seed hits many unrelated texts. Such a place is passed over when too few
    words of the item lie around it for a copy's score.
 3. Elsewhere, the passage is aligned with the item word by word (Smith-Waterman),
-   which tolerates replaced, missing and added words.
+   which tolerates replaced, missing and added words. The words on both sides of a copy are aligned again.
 
 Benchmarks are small beside a corpus. Their items travel to the executors in
 blocks of at most ``BLOCK_CHARS`` characters; a larger benchmark takes more passes.
@@ -111,34 +111,50 @@ def window(start, size, low, high):
     return np.maximum(low, start - reach), np.minimum(high, start + size + 2 * reach)
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """Best local alignment score, and the end of the aligned part of ``passage``."""
+def align(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Best local alignment score that ends at each place of ``passage``, from before its first word on."""
     row = np.zeros(len(passage) + 1, np.int64)
+    best = row.copy()
     slope = -GAP * np.arange(len(passage) + 1)
-    best, end = 0, 0
     for word in item:
         above = row + GAP
         above[1:] = np.maximum(above[1:], row[:-1] + np.where(passage == word, MATCH, REPLACE))
         row = np.maximum(np.maximum.accumulate(above + slope) - slope, 0)
-        if row.max() > best:
-            best, end = int(row.max()), int(row.argmax())
-    return best, end
+        np.maximum(best, row, out=best)
+    return best
 
 
-def _copies(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
-    """(text, item id, score, first word, end word) of the copies in a run of texts."""
-    done: dict[tuple[int, int], int] = {}
-    for text, item, start in items.candidates(words, first).tolist():
-        if start < done.get((text, item), -1):
+def copies_between(item: np.ndarray, words: np.ndarray, low: int, high: int) -> Iterator[tuple[float, int, int]]:
+    """(score, first word, end word) of the copies of an item in a stretch of words: the best one, then those on both sides of it."""
+    full = MATCH * len(item)
+    stretches = [(low, high)]
+    while stretches:
+        low, high = stretches.pop()
+        if MATCH * (high - low) < THRESHOLD * full:
             continue
-        own, low = items.words[item], int(first[text])
-        a, b = map(int, window(start, len(own), low, first[text + 1]))
-        passage, full = words[a:b], MATCH * len(own)
-        score, end = align(own, passage)
+        scores = align(item, words[low:high])
+        score = scores.max()
         if score >= THRESHOLD * full:
-            begin = end - align(own[::-1], passage[:end][::-1])[1]
-            done[text, item] = a + end
-            yield text, items.ids[item], score / full, a + begin - low, a + end - low
+            # Of equally good copies the middle one, so that a long run of copies is halved each time.
+            ends = np.flatnonzero(scores == score)
+            end = low + int(ends[len(ends) // 2])
+            # A copy has at most as many added words as the item has words.
+            begin = end - int(align(item[::-1], words[max(low, end - 2 * len(item)) : end][::-1]).argmax())
+            yield score / full, begin, end
+            stretches += [(low, begin), (end, high)]
+
+
+def _copies(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+    """(text, item id, score, first word, end word) of the copies in a run of texts."""
+    found = items.candidates(words, first)
+    text, item, start = found.T
+    low, high = window(start, items.sizes[item], first[text], first[text + 1])
+    # Windows of one item that overlap are searched as one stretch.
+    apart = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0) | (low[1:] > high[:-1])) + 1
+    for own in np.split(np.arange(len(found)), apart) if len(found) else []:
+        k, begins = int(item[own[0]]), int(first[text[own[0]]])
+        for score, a, b in copies_between(items.words[k], words, int(low[own[0]]), int(high[own[-1]])):
+            yield int(text[own[0]]), items.ids[k], float(score), a - begins, b - begins
 
 
 def _search(docs: DataFrame, items: Items) -> DataFrame:
