@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.storage import materialize
 from revlens.sources.tables import table_path
 
 #: Pages of a host that are compared with one another, about.
@@ -55,7 +56,7 @@ TEXT_TAGS = HEADINGS | {"p", "pre", "dt", "dd", "tr", "td", "th", "tbody", "thea
 RECORD_TAGS = {"div", "section", "article", "li"}
 #: Elements that end where the next one of their kind begins.
 OPEN_ENDED = {"li", "dt", "dd", "tr", "td", "th", "option"}
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID_TAGS = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|(</?)([A-Za-z][\w:-]*)([^>]*)(?:>|\Z)|([^<]+|<)", re.S | re.I)
@@ -65,11 +66,13 @@ Token = tuple[str, str]
 
 
 def tokens(page: str) -> list[Token]:
-    """(tag, names) for tags, such as ``("div", "ad")`` or ``("/div", "")``, and ("", text) for text."""
+    """(tag, names) for tags, such as ``("div", "ad")`` or ``("/div", "")``, and ("", text) for text. A line break is white space."""
     found = []
     for raw, slash, tag, rest, text in _TOKEN.findall(page):
         if text:
             found.append(("", text))
+        elif tag.lower() == "br":
+            found.append(("", " "))
         elif tag:
             found.append((slash[1:] + tag.lower(), "" if slash == "</" else " ".join(map("".join, _NAME.findall(rest)))))
     return found
@@ -304,13 +307,16 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1), F.lit(""))
     own = pages.select("page_id", "url", "html", host.alias("host"))
     large = own.groupBy("host").count().where(F.col("count") > GROUP).select("host", F.ceil(F.col("count") / GROUP).alias("groups"))
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    large = materialize(large, "large-hosts")
     dealt = own.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1))))
 
     def extract(table: pa.Table) -> pa.Table:
         texts = article_texts([x or "" for x in table["html"].to_pylist()])
         return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
 
-    return dealt.select("host", "part", "page_id", "url", "html").groupBy("host", "part").applyInArrow(extract, "page_id long, url string, text string")
+    # Dealt out by part too: grouping alone would leave all parts of a host where the join put them.
+    return dealt.select("host", "part", "page_id", "url", "html").repartition("host", "part").groupBy("host", "part").applyInArrow(extract, "page_id long, url string, text string")
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
