@@ -49,6 +49,7 @@ class PieceEncoder:
         self.score = {loaded.id_to_piece(i): loaded.get_score(i) for i in usable}
         self.longest = max(map(len, self.ids))
         self.bytes = [loaded.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
+        self.texts = pa.array(map(self._text, range(loaded.get_piece_size())), pa.large_binary())
         self.follows: dict[tuple[str, str], bool] = {}
         self.inside = {x[i : i + 2] for x in self.ids for i in range(len(x) - 1)}
         self.known: dict[str, bytes] = {}
@@ -145,8 +146,21 @@ class PieceEncoder:
                 words.append(part)
         return words
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.library.decode([x.tolist() for x in ids]) if ids else []
+    def _text(self, piece: int) -> bytes:
+        """What a piece stands for in a text."""
+        if self.library.is_byte(piece):
+            return bytes([self.bytes.index(piece)])
+        if self.library.is_control(piece):
+            return b""
+        return " \u2047 ".encode() if self.library.is_unknown(piece) else self.library.id_to_piece(piece).replace(MARK, " ").encode()
+
+    def decode(self, ids: pa.Array, ends: np.ndarray) -> list[str]:
+        """Texts of the ids of several documents, one after the other; ``ends`` starts with 0."""
+        found = self.texts.take(ids)
+        at = np.frombuffer(found.buffers()[1], np.int64)[ends].tolist() if len(ids) else [0] * len(ends)
+        data = memoryview(found.buffers()[2] or b"")
+        # The first word's space is implied.
+        return [str(data[a + (data[a : a + 1] == b" ") : b], "utf-8", "replace") if a < b else "" for a, b in zip(at, at[1:])]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -196,7 +210,7 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
                 part = batch.slice(start, 256)
                 ids = part.column(1)
                 ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-                texts = own.decode(np.split(ids.flatten().to_numpy(zero_copy_only=False), ends[1:-1]))
+                texts = own.decode(ids.flatten(), ends)
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

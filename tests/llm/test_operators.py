@@ -100,6 +100,34 @@ def test_cuckoo_filter_deletes_what_it_holds():
     assert held.contains(keys[1500:]).all() and held.contains(keys[:1500]).mean() < 0.01
 
 
+def test_filters_of_one_shard_stay_small():
+    lines = [line_dedup.line_key(f"line number {k}") for k in range(400_000)]
+    keys = np.array([x for x, tail in lines if tail % line_dedup.SHARDS == 3])
+    held = line_dedup.CuckooFilter.of(keys)
+    assert held.contains(keys).all() and held.table.nbytes < 5 * len(keys)
+
+
+def test_repeated_lines_equal_a_plain_version_whatever_the_columns_are_called(spark):
+    pick = random.Random(8)
+    lines = ["", "short", "  Padded line here\t", "padded LINE here", *(prose(k, 4) for k in range(12))]
+    rows = [(pick.randrange(40), "\n".join(pick.choice(lines) for _ in range(pick.randrange(6)))) for _ in range(60)] + [(None, lines[4]), (41, None)]
+    held = {}
+    for doc_id, text in rows:
+        for line in (text or "").split("\n") if doc_id is not None else []:
+            held.setdefault(line.strip(" \t\n\x0b\x0c\r").lower(), set()).add(doc_id)
+
+    def kept(doc_id, text):
+        own = [x for x in text.split("\n") if len(key := x.strip(" \t\n\x0b\x0c\r").lower()) < 10 or doc_id is None or min(held[key]) == doc_id]
+        return "\n".join(own)
+
+    names = ["dedup_id", "dedup_lines", "row", "n_lines", "drop", "key", "shard"]
+    table = spark.createDataFrame([(*x, *range(len(names))) for x in rows], "doc_id long, text string, " + ", ".join(f"{x} long" for x in names))
+    found = line_dedup.without_repeated_lines(table)
+    assert found.columns == table.columns
+    order = lambda x: (x[0] is None, x[0] or 0, x[1] or "")
+    assert sorted(((x.doc_id, x.text) for x in found.collect()), key=order) == sorted(((i, t if t is None else kept(i, t)) for i, t in rows), key=order)
+
+
 def test_repeated_passages(docs, none):
     data = {i: (t or "").encode() for i, t in texts().items()}
     seen: dict[bytes, int] = {}
@@ -122,6 +150,14 @@ def test_repeated_passages_in_texts_without_an_id_stay(spark):
     assert found == [(0, 0, 0), (0, len(prose(1)), 0), (1, len(prose(1)), 0)]
 
 
+def test_repeated_passages_where_ids_repeat(spark):
+    shared = prose(1)
+    rows = [(1, shared + " one"), (1, prose(2)), (1, prose(3, 90) + " " + shared), (2, prose(4)), (2, prose(4)), (3, prose(5)), (3, None)]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id, x.n_bytes, x.n_removed) for x in found) == sorted(
+        (i, len(t or ""), len(shared) if shared in (t or "") else len(t) if t == prose(4) else 0) for i, t in rows)
+
+
 def test_deep_shallow_order():
     pick = random.Random(3)
     rows = [bytes(pick.choice(b"ab") for _ in range(pick.randrange(70))) for _ in range(400)] + [b"a" * 60] * 40 + [b"a" * 61, b""]
@@ -207,6 +243,17 @@ def test_edited_copies_are_found_however_many_there_are(spark):
         assert sorted((x.doc_id, x.start_word) for x in found) == [(k, 60) for k, _ in rows]
 
 
+def test_copies_side_by_side_are_all_found(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = ["other" if k % 5 == 4 else x for k, x in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    runs = [[edited, item], [item, edited], [edited, item, edited, edited], [item] * 7, [edited, prose(3, 9).split(), item]]
+    rows = [(k, " ".join([prose(k), *(" ".join(x) for x in run), prose(k + 50)])) for k, run in enumerate(runs)]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    starts = [(k, 60 + sum(map(len, run[:n]))) for k, run in enumerate(runs) for n, x in enumerate(run) if len(x) == 40]
+    assert sorted((x.doc_id, x.start_word) for x in found) == starts
+
+
 def test_personal_data(spark, none):
     # Made-up addresses and numbers.
     rows = [(1, "é write to ann.b@mail.example.com, 10.0.0.256 or 10.0.0.25 now"), (2, "card 4111 1111 1111 1111, 4111 1111 1111 1112; +1 (555) 010-9999"),
@@ -233,6 +280,11 @@ def test_article_text(spark):
     assert page_text.extract_articles(table.limit(0)).count() == 0
 
 
+def test_line_breaks_are_white_space(spark):
+    rows = [(1, "http://a.example.com", "<article><p>one<br>two<BR/> three</p><br><p>four</p></article>")]
+    assert page_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).first().text == "one two three\nfour"
+
+
 @pytest.mark.parametrize("element", ["article", "div"])
 def test_slots_tell_the_article_from_parts_without_telling_names(spark, element):
     def page(k):
