@@ -26,15 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; those left empty by that go."""
-    cleaned = line_dedup.without_repeated_lines(docs)
-    emptied = (F.col("dedup_lines.n_dropped") > 0) & (F.trim("text") == "")
-    return _with_length(cleaned.where(~F.coalesce(emptied, F.lit(False))).drop("dedup_lines"))
+    emptied = (F.col("n_dropped") > 0) & (F.trim("row.text") == "")
+    return _with_length(line_dedup.clean_lines(docs).where(~F.coalesce(emptied, F.lit(False))).select("row.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: five-word shingles, similarity 0.8 or more."""
+    """One document of each near-duplicate group: five-word shingles, similarity 0.8 or more.
+
+    Rows that repeat both id and text are copies too: one of them stays. Rows without an id all stay.
+    """
     groups = ngram_join.similar_documents(docs, width=5, num=4, den=5)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    # Few ids repeat, if any; written first, so that Spark can see that and need not sort the texts for them.
+    again = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
