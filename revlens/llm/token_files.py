@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,38 +31,76 @@ BLOCK, SAMPLE, DICTIONARY_BYTES = 512, 1000, 65_536
 END = np.zeros(1, "<u4").tobytes()
 #: Distinct words that a Python worker remembers; it then starts afresh.
 REMEMBERED = 700_000
+#: New words that are encoded as one text.
+TOGETHER = 256
 
 _DOCS = "doc_ids array<long>, counts array<long>, offsets array<long>, frames binary, dictionary string"
-_APART = re.compile(r"\s\s|[^\S \n]")
+#: White space other than a space or a line break.
+_OTHER_SPACES = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
+
+
+def _apart(text: str) -> bool:
+    """Whether a text has white space other than single spaces and line breaks."""
+    return any(x in text for x in ("  ", " \n", "\n ", "\n\n", *_OTHER_SPACES))
 
 
 class WordTokenizer:
     """Encodes texts with a byte-level vocabulary, each distinct word once.
 
     The vocabulary's own rule never joins a word with the space after it, so a text with
-    single spaces can be cut before them. Any other text is encoded whole.
+    single spaces can be cut before them. Any other text is encoded whole. New words go to
+    the library many at a time; the ids whose tokens start with a space tell them apart again.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
+        space = self.library.encode(" a", add_special_tokens=False).tokens[0][0]
+        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith(space) for i in range(self.library.get_vocab_size())])
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(x)}I", *x.ids) for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids, each with a space before it."""
+        runs = [words[k : k + TOGETHER] for k in range(0, len(words), TOGETHER)]
+        for run, ids in zip(runs, self._encode([" " + " ".join(x) for x in runs])):
+            starts = np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])
+            if len(starts) == len(run) and starts[0] == 0:
+                cuts = [*(4 * starts).tolist(), len(ids)]
+                yield from zip(run, [ids[a:b] for a, b in zip(cuts, cuts[1:])])
+            else:
+                yield from zip(run, self._encode([" " + x for x in run]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if _APART.search(x) else x.split(" ") for x in texts]
+        """Serialised ids of each text; words are told apart and gathered as Arrow columns."""
+        apart = [_apart(x) for x in texts]
+        whole = iter(self._encode([x for x, y in zip(texts, apart) if y]))
+        words = pc.split_pattern(pa.array([x for x, y in zip(texts, apart) if not y], pa.large_string()), " ")
+        bounds = words.offsets.to_numpy()
+        coded = words.flatten().dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         if len(self.first) + len(self.later) > REMEMBERED:
             self.first.clear()
             self.later.clear()
-        first = list({x[0] for x in cut if x}.difference(self.first))
-        later = list(set().union(*(x[1:] for x in cut if x)).difference(self.later))
-        self.first.update(zip(first, self._encode(first)))
-        self.later.update(zip(later, self._encode([" " + x for x in later])))
-        whole = iter(self._encode([x for x, y in zip(texts, cut) if y is None]))
-        return [next(whole) if x is None else self.first[x[0]] + b"".join(map(self.later.__getitem__, x[1:])) for x in cut]
+        new = [x for x in distinct if x not in self.later]
+        # White space at a word's end, as the last one of a text may have, would join the next word's space.
+        edge = [x for x in new if not x or "\n" in (x[0], x[-1])]
+        self.later.update(zip(edge, self._encode([" " + x for x in edge])))
+        self.later.update(self._encode_words([x for x in new if x and "\n" not in (x[0], x[-1])]))
+        # A text's first word has no space before it.
+        begins = [distinct[k] for k in codes[bounds[:-1]]]
+        unseen = list(set(begins).difference(self.first))
+        self.first.update(zip(unseen, self._encode(unseen)))
+        codes[bounds[:-1]] = len(distinct) + np.arange(len(begins))
+        table = pa.array([*map(self.later.__getitem__, distinct), *map(self.first.__getitem__, begins)], pa.large_binary())
+        found = table.take(pa.array(codes))
+        at = np.frombuffer(found.buffers()[1], np.int64)[bounds].tolist() if len(codes) else []
+        data = memoryview(found.buffers()[2] or b"")
+        cut = (bytes(data[a:b]) for a, b in zip(at, at[1:]))
+        return [next(whole if x else cut) for x in apart]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -75,7 +113,10 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def _dictionary(docs: DataFrame, name: str) -> bytes:
-    """A dictionary trained on a bounded sample; empty if there are too few documents for one."""
+    """A dictionary trained on a bounded sample; empty if there are too few documents for one.
+
+    Of each sampled document it sees at most ``DICTIONARY_BYTES`` of ids. That only affects how well texts compress.
+    """
     share = min(1.0, SAMPLE / max(1, docs.count()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -210,6 +210,13 @@ def test_token_files_round_trip(spark, docs, none, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_oddly_spaced_texts_are_tokenized_as_by_the_library():
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["", " ", "\n", "a\n", "a\n b", " a", "a ", "a b\n", "\na b", "x\ty", "a  b", "it's 'tis 12 34b", "b\x00 c", "a\u3000b", "a\x1cb c\x85d", prose(1)]
+    library = [np.array(x.ids, "<u4").tobytes() for x in words.library.encode_batch(odd, add_special_tokens=False)]
+    assert words.encode(odd) == words.encode(odd) == library and words.encode([]) == []
+
+
 def test_toxicity_learns_held_out_labels(spark, none):
     rows = [(i, prose(i, 40) + (" wretched gulb" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(800)]
     table = spark.createDataFrame([*rows, (9001, None, None), (9002, "", None)], "doc_id long, text string, label int")
