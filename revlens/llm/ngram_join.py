@@ -14,8 +14,11 @@ threshold. The join never compares documents that cannot link:
    selective, and one per position rather than all pairs.
 3. Documents that share a key fall into the same candidate cluster. Keys go through
    one shuffle; each task first joins the documents that it sees share keys, so a key
-   that a large group of near copies holds reaches no task as one large group. Clusters are
-   cut into blocks, and each pair of blocks is verified exactly, by counting
+   that a large group of near copies holds reaches no task as one large group.
+4. Passages that documents quote from each other chain unlike documents together, the more
+   the larger the corpus. Clusters of many documents are therefore indexed again by longer
+   runs of neighbours, which only documents with most of their text in common share.
+5. Clusters are cut into blocks, and each pair of blocks is verified exactly, by counting
    common shingles. A task returns one row per document, never pairs.
 
 Documents with equal sets are joined as one and get their links back at the end.
@@ -39,8 +42,13 @@ from revlens.llm.words import combine, mix, shingles
 COUNTER_BITS = 20
 #: A shingle is rare if its counter holds at most this many occurrences.
 RARE = 2
-#: Documents in one block of a candidate cluster.
-BLOCK = 256
+#: Documents that a task verifies together, about, where clusters are small; larger clusters are indexed again.
+CROWD = 256
+#: Most neighbouring shingles in a key of the second index.
+LONGEST_RUN = 5
+#: Documents and shingles in one block of a candidate cluster, about, at most. Each block is sent once for every block of
+#: its cluster, so blocks are as large as a task can hold.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
 #: Keys that a task gathers before it sends them on, to join copies early.
 HELD_KEYS = 1 << 21
 
@@ -93,6 +101,27 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray, num: int, den: int) -> n
     return np.concatenate([single, combine(mix(common), 2)]).astype(np.int64)
 
 
+def long_run(num: int, den: int) -> int:
+    """Neighbours in a key of the second index for the threshold ``num / den``."""
+    return min(LONGEST_RUN, (num - 1) // max(den - num, 1))
+
+
+def selective_keys(tokens: np.ndarray, classes: np.ndarray, num: int, den: int) -> np.ndarray:
+    """As ``index_keys``, by runs of ``long_run`` neighbours.
+
+    Sets that differ in ``U`` shingles share such a run among their first ``run * (U + 1)``
+    ones if they have that many. Shorter sets, and all that may link with them, keep their usual keys too.
+    """
+    n, run = len(tokens), long_run(num, den)
+    least = -(-run * num // (num - run * (den - num)))
+    keys = [index_keys(tokens, classes, num, den)] if n * num < least * den else []
+    if n >= least:
+        rank = classes[(tokens >> _U(64 - COUNTER_BITS)).astype(np.int64)]
+        first = tokens[np.argsort(rank, kind="stable")[: run * (n * (den - num) // num + 1)]]
+        keys.append(combine(mix(first), run).astype(np.int64))
+    return np.concatenate(keys)
+
+
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """One row per document: set size and two digests of its set."""
 
@@ -130,12 +159,10 @@ def thin_postings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate([keys[kept], ties]), np.concatenate([owners[kept], tied[:, 1], heads])
 
 
-def _postings(docs: DataFrame, width: int, classes, num: int, den: int) -> DataFrame:
-    """(key, id) rows whose shared keys connect all documents that may link."""
+def _postings(docs: DataFrame, width: int, keys_of) -> DataFrame:
+    """(key, id) rows whose shared keys connect all documents that may link; ``keys_of`` gives the keys of a set."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
-
         def thinned(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
             rows = thin_postings(np.concatenate(keys), np.repeat(np.array(ids, np.int64), [len(x) for x in keys]))
             return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["key", "id"])
@@ -143,7 +170,7 @@ def _postings(docs: DataFrame, width: int, classes, num: int, den: int) -> DataF
         keys, ids, held = [], [], 0
         for batch in batches:
             for doc_id, found in zip(batch.column(0).to_pylist(), shingles(text_column(batch), width)):
-                keys.append(index_keys(np.unique(found), table, num, den))
+                keys.append(keys_of(np.unique(found)))
                 ids.append(doc_id)
                 held += len(keys[-1])
                 if held >= HELD_KEYS:
@@ -155,6 +182,25 @@ def _postings(docs: DataFrame, width: int, classes, num: int, den: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(post, "key long, id long")
 
 
+def candidate_clusters(docs: DataFrame, width: int, classes, num: int, den: int) -> DataFrame:
+    """(id, component_id) of documents that may link; those that do are in one cluster."""
+
+    def cluster(rows: DataFrame, keys) -> DataFrame:
+        pivot = F.min("id").over(Window.partitionBy("key"))
+        postings = _postings(rows, width, lambda tokens: keys(tokens, classes.value, num, den))
+        return connected_components(postings.select(F.col("id").alias("a"), pivot.alias("b")).where("a != b").distinct())
+
+    found = materialize(cluster(docs, index_keys), "clusters")
+    if long_run(num, den) <= 2:
+        return found
+    large = found.groupBy("component_id").count().where(F.col("count") > CROWD)
+    crowded = materialize(found.join(large, "component_id", "left_semi").select("id"), "crowded")
+    if crowded.isEmpty():
+        return found
+    again = cluster(docs.join(crowded.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), selective_keys)
+    return materialize(found.join(crowded, "id", "left_anti").unionByName(again), "clusters")
+
+
 def _verify(num: int, den: int):
     """Exact links between the documents of a group; one row for each document."""
 
@@ -171,14 +217,17 @@ def _verify(num: int, den: int):
         order = np.argsort(place, kind="stable")
         owner, place = owner[order], place[order]
         common = np.zeros((n, n), np.float32)
-        for start in range(0, len(shared), 4096):
-            a, b = np.searchsorted(place, [start, start + 4096])
-            part = np.zeros((n, min(4096, len(shared) - start)), np.float32)
+        for start in range(0, len(shared), 1024):
+            a, b = np.searchsorted(place, [start, start + 1024])
+            part = np.zeros((n, min(1024, len(shared) - start)), np.float32)
             part[owner[a:b], place[a:b] - start] = 1
             common += part @ part.T
         size = np.array([len(x) for x in members])
-        common = common.astype(np.int64)
-        linked = den * common >= num * (size[:, None] + size[None, :] - common)
+        linked = np.zeros((n, n), bool)
+        for start in range(0, n, 256):
+            rows = slice(start, start + 256)
+            both = common[rows].astype(np.int64)
+            linked[rows] = den * both >= num * (size[rows, None] + size[None, :] - both)
         np.fill_diagonal(linked, False)
         return linked
 
@@ -224,13 +273,13 @@ def similar_documents(docs: DataFrame, width: int = 5, num: int = 4, den: int =
     alike = materialize(alike, "distinct-sets")
 
     different = docs.join(alike.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    pivot = F.min("id").over(Window.partitionBy("key"))
-    near = _postings(different, width, classes, num, den).select(F.col("id").alias("a"), pivot.alias("b")).where("a != b").distinct()
-    clusters = materialize(connected_components(near), "clusters")
+    clusters = candidate_clusters(different, width, classes, num, den)
 
-    sizes = clusters.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    groups = max(1, clusters.count() // BLOCK)
-    members = clusters.join(sizes, "component_id").join(alike.select("id", "copies"), "id").select(
+    members = clusters.join(alike.select("id", "copies", "n_shingles"), "id")
+    most = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = members.groupBy("component_id").agg(F.ceil(most).cast("int").alias("blocks"))
+    groups = max(1, clusters.count() // CROWD)
+    members = members.join(sizes, "component_id").select(
         "id", "copies", F.col("component_id").alias("cluster"), "blocks",
         F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block"))
 

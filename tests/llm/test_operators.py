@@ -76,6 +76,37 @@ def test_thinned_postings_connect_the_same_documents():
     assert len(copies[0]) == 100 + 50
 
 
+def test_sets_that_link_share_a_selective_key():
+    pick = np.random.default_rng(2)
+    classes = np.zeros(1 << ngram_join.COUNTER_BITS, np.uint8)
+    for num, den in ((90, 100), (4, 5), (19, 20)):
+        for size in (*range(den // (den - num), 40), 300):
+            own = np.unique(pick.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+            for gone in range(size * (den - num) // den + 1):
+                new = pick.integers(0, 1 << 63, size).astype(np.uint64)
+                common = size - gone
+                more = common * den // num - size
+                if more >= 0 and gone + more:
+                    other = np.unique(np.concatenate([pick.permutation(own)[gone:], new[:more]]))
+                    keys = [ngram_join.selective_keys(x, classes, num, den) for x in (own, other)]
+                    assert len(np.intersect1d(*keys)), (num, den, size, gone, more)
+
+
+def test_quoted_passages_do_not_chain_documents_together(spark):
+    def passage(seed, words):
+        pick = random.Random(seed)
+        return " ".join(str(pick.randrange(10**9)) for _ in range(words))
+
+    # Made up for the test: each document quotes one passage of the document before it and one of the next.
+    rows = [(i, " ".join([passage(f"own {i}", 200), passage(i, 120), passage(i + 1, 120)])) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[0][1] + " more")], "doc_id long, text string")
+    classes = spark.sparkContext.broadcast(ngram_join._frequency_classes(docs, 3))
+    found = {x.id: x.component_id for x in ngram_join.candidate_clusters(docs, 3, classes, 90, 100).collect()}
+    assert found[0] == found[300]
+    assert max(list(found.values()).count(x) for x in set(found.values())) < 50
+    assert [x.doc_id for x in ngram_join.similar_documents(docs, 3, 90, 100).where("n_links > 0").orderBy("doc_id").collect()] == [0, 300]
+
+
 def test_repeated_lines_go_and_come_back(spark, docs, none):
     def kept(rows, index=None):
         return {x.doc_id: x.text for x in line_dedup.without_repeated_lines(rows, index).collect()}
