@@ -40,6 +40,14 @@ def test_text_gets_the_features_that_are_stored(spark, sf001):
         assert fresh.count() > 0 and fresh.join(stored, ["review_id", "features"], "left_anti").count() == 0
 
 
+def test_forest_tasks_keep_a_bounded_number_of_rows(spark):
+    rows = spark.range(0, 5000, 1, 2)
+    spread = models.forest_partitions(rows, 5000, 100, task_bytes=200_000)
+    sizes = [x["count"] for x in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) * 100 * 4 <= 1.1 * 200_000
+    assert models.forest_partitions(rows, 5000, 100) is rows
+
+
 def test_a_run_stays_in_use_until_the_next_one_is_complete(spark, sf0001, monkeypatch):
     training.train_sentiment_models(spark, sf0001)
     first = training.run_dirs(spark, sf0001)
