@@ -171,7 +171,7 @@ def browse_wrong_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 1,000 logistic predictions per run with text; also written as headed CSV per run."""
-    sample = reports.prediction_sample(_preds(spark, tables_dir), read_table(spark, tables_dir, "reviews"), 1000)
+    sample = reports.prediction_sample(_preds(spark, tables_dir), read_table(spark, tables_dir, "reviews"), 1000).checkpoint()
     write_report(sample, job_dir(spark, tables_dir, "reports", "lr_predictions_sample"), partition_by=["run_id"], replace=True)
     return sample
 

@@ -14,6 +14,13 @@ def test_report_flattens_vectors_and_arrays(spark, scratch_dir):
     assert back.probability == "[0.25,0.75]" and back["values"] == "[1.0,2.0]"
 
 
+def test_each_partition_value_is_one_file(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("id % 5 as run_id", "id").repartition(8)
+    write_report(rows, f"{scratch_dir}/r", partition_by=["run_id"])
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/r")
+    assert back.count() == 400 and len(back.inputFiles()) == 5
+
+
 def test_existing_outputs_are_kept_unless_replacing(spark, scratch_dir):
     df = spark.createDataFrame([(1,)], ["a"])
     write_report(df, f"{scratch_dir}/r")
