@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revlens.operators import features, metrics, models, sampling
 from revlens.plans import training
+from revlens.plans.feature_table import BINARY, ensure_features
 from revlens.schema import FOREST, LOGISTIC, NAIVE_BAYES, SEED, TRAIN_RATIO
 from revlens.sources.published import publish, published
 from revlens.sources.runs import read_run
@@ -21,6 +24,8 @@ METRICS = ["auc", "accuracy", "f1", "precision", "recall", "rmse", "mae", "r2"]
 CONFUSION_TABLES = {LOGISTIC: "confusion_matrix", FOREST: "confusion_matrix_rf", NAIVE_BAYES: "confusion_matrix_nb"}
 #: Regularisation strengths that tuning compares, and its cross-validation folds.
 STRENGTHS, FOLDS = [0.001, 0.01, 0.1, 1.0], 3
+#: Strengths fitted at the same time; each fit keeps its own copy of the training rows.
+FITS_AT_ONCE = 2
 
 
 def _named_values(values: dict[str, Column]) -> Column:
@@ -139,50 +144,65 @@ def publish_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def cross_validate(train: DataFrame, strengths: list[float], folds: int = FOLDS) -> dict[float, float]:
-    """Mean left-out ROC area of each regularisation strength.
+def score_with_each(rows: DataFrame, fitted: dict) -> DataFrame:
+    """(reg_param, label, score) of every row under every model of ``fitted``, which is keyed by strength; reads the rows once."""
+    scores = []
+    for i, (strength, model) in enumerate(fitted.items()):
+        rows = model.transform(rows, {model.probabilityCol: f"probability_{i}", model.rawPredictionCol: "", model.predictionCol: ""})
+        scores.append(F.struct(F.lit(strength).alias("reg_param"), models.positive_probability(f"probability_{i}").alias("score")))
+    return rows.select("label", F.inline(F.array(*scores)))
+
+
+def cross_validate(counts: DataFrame, strengths: list[float], folds: int = FOLDS) -> dict[float, float]:
+    """Mean left-out ROC area of each regularisation strength, from term counts.
 
     Rows of one review share a fold. Everything fitted, term weights included,
     sees only the other folds.
     """
     fold = F.pmod(F.xxhash64("review_id"), F.lit(folds))
-    areas: dict[float, list[float]] = {x: [] for x in strengths}
-    for k in range(folds):
-        own = train.where(fold != k)
-        featurizer = features.fit_featurizer(own)
-        data = training.featurize_binary(own, featurizer)
-        left_out = featurizer.transform(train.where(fold == k)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            scored = [models.fit_logistic(data, reg=x).transform(left_out).select(
-                F.lit(x).alias("reg_param"), "label", models.positive_probability().alias("score")) for x in strengths]
-            for row in metrics.roc_auc(reduce(DataFrame.unionByName, scored), ["reg_param"]).where("auc is not null").collect():
-                areas[row.reg_param].append(row.auc)
-        finally:
-            data.unpersist()
-            left_out.unpersist()
-    return {x: sum(found) / len(found) for x, found in areas.items() if found}
+    scored: list[DataFrame] = []
+    try:
+        for k in range(folds):
+            own = counts.where(fold != k)
+            weighted = PipelineModel(stages=[features.idf().fit(own), features.assembler()])
+            data = training.featurize_binary(own, weighted)
+            try:
+                data.count()
+                with ThreadPool(FITS_AT_ONCE) as pool:
+                    fit = inheritable_thread_target(counts.sparkSession)(lambda x: models.fit_logistic(data, reg=x))
+                    fitted = dict(zip(strengths, pool.map(fit, strengths)))
+            finally:
+                data.unpersist()
+            left_out = score_with_each(weighted.transform(counts.where(fold == k)), fitted)
+            # The areas read the scores several times.
+            scored.append(left_out.withColumn("fold", F.lit(k)).persist(StorageLevel.MEMORY_AND_DISK))
+            scored[-1].count()
+        areas = metrics.roc_auc(reduce(DataFrame.unionByName, scored), ["fold", "reg_param"]).where("auc is not null").collect()
+    finally:
+        for part in scored:
+            part.unpersist()
+    found = {x: [row.auc for row in areas if row.reg_param == x] for x in strengths}
+    return {x: sum(own) / len(own) for x, own in found.items() if own}
 
 
 def tune_logistic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated regularisation strengths; the winner is refitted, saved and tested on held-out reviews."""
-    rows = training.binary_rows(read_table(spark, tables_dir, "reviews"))
-    train, test = sampling.split_train_test(rows, TRAIN_RATIO, SEED)
-    means = cross_validate(train, STRENGTHS)
+    table = ensure_features(spark, tables_dir)
+    means = cross_validate(table.binary_counts("train"), STRENGTHS)
     best = max(STRENGTHS, key=lambda x: means.get(x, -1.0))
 
     def fit():
-        featurizer = features.fit_featurizer(train)
-        data = training.featurize_binary(train, featurizer)
-        try:
-            fitted, n = models.fit_logistic(data, reg=best), data.count()
-        finally:
-            data.unpersist()
-        return models.combine(featurizer, fitted), None, n, None
+        train = table.binary("train")
+        return models.combine(table.featurizer(BINARY), models.fit_logistic(train, reg=best)), None, train.count(), None
 
     path = training.model_path(spark, tables_dir, f"{training.MODEL_FOLDERS[LOGISTIC]}_tuned_{best}")
     model, _ = training.ensure_model(spark, path, fit)
-    scored = model.transform(test).select("label", models.positive_probability().alias("score"))
-    area = metrics.roc_auc(scored, []).first()
+    scored = score_with_each(table.binary("test"), {best: model.stages[-1]}).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored.count()
+        area = metrics.roc_auc(scored, []).first()
+    finally:
+        scored.unpersist()
     return spark.createDataFrame(
         [(x, means.get(x), x == best, area.auc if area and x == best else None) for x in STRENGTHS],
         "reg_param double, mean_auc double, chosen boolean, test_auc double")

@@ -1,8 +1,10 @@
 """Laws that the model studies must keep on the review table."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from revlens.plans import model_studies
+from revlens.operators import features, metrics, models, prepare
+from revlens.plans import feature_table, model_studies
 
 
 def test_run_report_agrees_with_itself(spark, sf001):
@@ -49,3 +51,22 @@ def test_tuning_chooses_the_best_strength(spark, sf001):
     assert len(rows) == 4 and chosen.mean_auc == max(x.mean_auc for x in rows)
     assert chosen.test_auc >= 0.85 and abs(chosen.test_auc - chosen.mean_auc) <= 0.1
     assert all(x.test_auc is None for x in rows if not x.chosen)
+
+
+def test_folds_from_stored_counts_equal_folds_from_texts(spark, scratch_dir):
+    # Reviews made up for this test; one word in three misleads.
+    rows = [(f"r{i}", f"{'good' if (i % 2) ^ (i % 3 == 0) else 'bad'} w{i % 7} w{i * i % 11}", 5 if i % 2 else 1, i % 4, 4, "Y") for i in range(400)]
+    reviews = prepare.with_numeric_features(prepare.with_sentiment(spark.createDataFrame(
+        rows, "review_id string, review_body string, star_rating int, helpful_votes int, total_votes int, verified_purchase string")))
+    table = feature_table.write_features(reviews, scratch_dir)
+    found = model_studies.cross_validate(table.binary_counts("train"), [0.01, 1.0], folds=2)
+    train = prepare.binary_targets(reviews).join(table.binary("train").select("review_id"), "review_id").withColumn("fold", F.expr("pmod(xxhash64(review_id), 2)"))
+    for strength, area in found.items():
+        areas = []
+        for k in range(2):
+            own = train.where(F.col("fold") != k)
+            featurizer = features.fit_featurizer(own)
+            model = models.fit_logistic(featurizer.transform(own), reg=strength)
+            scored = model.transform(featurizer.transform(train.where(F.col("fold") == k))).withColumn("score", models.positive_probability())
+            areas.append(metrics.roc_auc(scored, []).first().auc)
+        assert 0.5 < area < 1 and area == pytest.approx(sum(areas) / 2, abs=1e-6)
