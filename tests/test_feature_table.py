@@ -4,6 +4,7 @@ import math
 import threading
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from revlens.operators import metrics, models, prepare
@@ -48,6 +49,20 @@ def test_forest_tasks_keep_a_bounded_number_of_rows(spark):
     assert models.forest_partitions(rows, 5000, 100) is rows
 
 
+def test_forest_tasks_stay_small_on_large_tables(spark):
+    tasks = models.forest_partitions(spark.range(10), 1_000_000, 1000).rdd.getNumPartitions()
+    assert tasks * (130 << 20) >= 1_000_000 * 1000 * 4
+
+
+def test_a_forest_learns_from_every_row_of_a_large_table(spark, monkeypatch):
+    # Labels and vectors made up for this test.
+    few = spark.createDataFrame([(1.0, Vectors.sparse(10_004, {7: 1.0})), (0.0, Vectors.sparse(10_004, {}))], ["label", "features"])
+    seen = []
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda forest, rows: seen.append(rows.count()))
+    models.fit_forest(spark.range(10_500_000).crossJoin(F.broadcast(few)))
+    assert seen == [21_000_000]
+
+
 def test_a_run_stays_in_use_until_the_next_one_is_complete(spark, sf0001, monkeypatch):
     training.train_sentiment_models(spark, sf0001)
     first = training.run_dirs(spark, sf0001)
